@@ -29,3 +29,11 @@ def taxonomy(spark: SparkSession, root: str) -> DataFrame:
 
 def skill_aliases(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "skill_aliases")
+
+
+# SQL of the current copies, for checking jobs against an independent statement of the result.
+CURRENT_POSTINGS_SQL = r"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY fetched_at DESC, batch_id DESC) AS rn
+  FROM postings) WHERE rn = 1
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kyujin.functions.text import company_key
 from kyujin.operators import audit
-from kyujin.plans.common import current_postings, postings
+from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, postings
 from kyujin.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
         F.max("lag_days").cast("int").alias("max_lag_days"))
 
 
-LATE_ARRIVAL_SQL = """
+LATE_ARRIVAL_SQL = r"""
 WITH r AS (
   SELECT source_platform,
          CAST(strptime(CAST(batch_id // 10 AS VARCHAR), '%Y%m%d') AS DATE) AS landing_date,
@@ -50,7 +50,7 @@ def check_table_constraints(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "role_catalog"), read_table(spark, root, "platform_profiles"))
 
 
-CHECK_CONSTRAINTS_SQL = """
+CHECK_CONSTRAINTS_SQL = r"""
 SELECT 'ak_posting_unique' AS constraint_name,
        (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) c FROM answer_key WHERE posting_id IS NOT NULL
         GROUP BY posting_id HAVING count(*) > 1)) AS violations
@@ -76,7 +76,7 @@ def audit_answer_key_coverage(spark: SparkSession, root: str) -> DataFrame:
     return audit.audit_coverage(read_table(spark, root, "answer_key"))
 
 
-AUDIT_COVERAGE_SQL = """
+AUDIT_COVERAGE_SQL = r"""
 WITH a AS (SELECT * FROM answer_key),
 s AS (SELECT count(*) AS n, count(DISTINCT company) AS companies,
   count(DISTINCT job_family_group) FILTER (WHERE job_family_group IN ('software_development',
@@ -114,7 +114,7 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     return audit.dataset_summary(read_table(spark, root, "answer_key"))
 
 
-DATASET_SUMMARY_SQL = """
+DATASET_SUMMARY_SQL = r"""
 SELECT source_platform, count(*) AS rows, count(DISTINCT role_id) AS roles,
   count(*) FILTER (WHERE is_negative_control = 'True') AS negative_rows,
   count(DISTINCT role_id) FILTER (WHERE is_negative_control = 'True') AS negative_roles,
@@ -147,12 +147,7 @@ def platform_profile(spark: SparkSession, root: str) -> DataFrame:
         "cfg_salary_blank_rate", "cfg_posted_at_rate", "cfg_agency_rate")
 
 
-CURRENT_POSTINGS_SQL = """
-SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY fetched_at DESC, batch_id DESC) AS rn
-               FROM postings) WHERE rn = 1
-"""
-
-PLATFORM_PROFILE_SQL = f"""
+PLATFORM_PROFILE_SQL = rf"""
 WITH c AS ({CURRENT_POSTINGS_SQL}),
 m AS (SELECT source_platform, count(*) AS postings,
   avg(CASE WHEN salary_text IS NULL OR salary_text = '' THEN 1.0 ELSE 0.0 END) AS salary_blank_rate,

@@ -14,7 +14,7 @@ from kyujin.functions.text import company_key, company_key_of_nfkc, contains_any
 from kyujin.operators import standardize as std
 from kyujin.operators.lookups import map_titles, skills_in_text
 from kyujin.operators.ordering import global_rank
-from kyujin.plans.common import current_postings, postings, skill_aliases, taxonomy
+from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, postings, skill_aliases, taxonomy
 
 POSTINGS_COLUMNS = [
     "posting_id", "source_posting_id", "source_platform", "source_url", "company_name", "raw_title",
@@ -45,6 +45,13 @@ def deduplicate_postings(spark: SparkSession, root: str) -> DataFrame:
     return current_postings(spark, root, cols).select(*cols)
 
 
+DEDUPLICATE_POSTINGS_SQL = rf"""
+SELECT posting_id, source_posting_id, source_platform, company_name, raw_title, salary_text, posted_at,
+       fetched_at, batch_id
+FROM ({CURRENT_POSTINGS_SQL})
+"""
+
+
 def recompute_posting_ids(spark: SparkSession, root: str) -> DataFrame:
     """Recompute each row's key from site and site ID; flag rows whose stored key disagrees."""
     df = postings(spark, root, ["posting_id", "source_platform", "source_posting_id"])
@@ -53,6 +60,16 @@ def recompute_posting_ids(spark: SparkSession, root: str) -> DataFrame:
         "matches", F.when(F.col("expected_id").isNotNull(), F.col("expected_id") == F.col("posting_id")))
 
 
+RECOMPUTE_POSTING_IDS_SQL = r"""
+SELECT posting_id, source_platform, source_posting_id,
+       CASE WHEN source_platform IS NOT NULL AND source_posting_id IS NOT NULL
+            THEN sha256(source_platform || source_posting_id) END AS expected_id,
+       CASE WHEN source_platform IS NOT NULL AND source_posting_id IS NOT NULL
+            THEN sha256(source_platform || source_posting_id) = posting_id END AS matches
+FROM postings
+"""
+
+
 def extract_labeled_fields(spark: SparkSession, root: str) -> DataFrame:
     """Strip field labels and split the preferred list into items."""
     cols = ["description_raw", "requirements_raw", "location_raw", "preferred_raw"]

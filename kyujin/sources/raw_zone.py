@@ -56,7 +56,7 @@ def read_zone_back(spark: SparkSession, root: str, schema: T.StructType = POSTIN
 def _site_folder(spark: SparkSession, root: str, site: str) -> DataFrame | None:
     for path in (f"{root}/source_platform={site}", f"{root}/{site}"):
         try:
-            return spark.read.parquet(path)
+            return spark.read.option("mergeSchema", "true").parquet(path)
         except AnalysisException:
             continue
     return None
