@@ -1,0 +1,61 @@
+"""A keyed table published as whole snapshots, with a commit log readers trust.
+
+Each state of the table is written in full to a fresh folder (its datasets, such as the
+rows and the load log, side by side); only then is a one-row commit record written under
+``commits/v=<version>``. Readers take the highest committed version, so a job that stops
+mid-write leaves the previous state in force and never a half-loaded table. Writing a
+version number that already exists fails, so two writers cannot both publish it.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        if not path_exists(self.spark, f"{self.root}/commits"):
+            return None
+        try:
+            return self.spark.read.parquet(f"{self.root}/commits")
+        except AnalysisException:
+            return None
+
+    def latest(self) -> tuple[int, str] | None:
+        """(version, folder) of the newest committed state, or None before the first commit."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.agg(F.max_by("path", "v").alias("path"), F.max("v").alias("v")).collect()[0]
+        return None if row.v is None else (int(row.v), row.path)
+
+    def read(self, name: str) -> DataFrame | None:
+        """A dataset of the newest committed state (None before the first commit)."""
+        latest = self.latest()
+        return None if latest is None else self.spark.read.parquet(f"{latest[1]}/{name}")
+
+    def commit(self, datasets: dict[str, DataFrame]) -> int:
+        """Write every dataset to a fresh folder, then publish it as the next version."""
+        latest = self.latest()
+        version = 1 if latest is None else latest[0] + 1
+        folder = f"{self.root}/snapshots/{uuid.uuid4().hex}"
+        for name, df in datasets.items():
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        record = self.spark.createDataFrame([(folder,)], "path string")
+        record.write.mode("errorifexists").parquet(f"{self.root}/commits/v={version}")
+        return version
