@@ -25,12 +25,17 @@ def _nfkc_value(value):
     return unicodedata.normalize("NFKC", value) if isinstance(value, str) else None
 
 
-@pandas_udf(StringType())
-def nfkc(values: pd.Series) -> pd.Series:
+def _nfkc_batch(values: pd.Series) -> pd.Series:
     """Unicode NFKC of each value; null stays null."""
     return values.map(_nfkc_value)
 
 
+# Marked non-deterministic only so that the optimizer evaluates it once per row where it is
+# written: otherwise a filter on a derived column is pushed below the projection and the
+# Python step runs twice. The function itself is pure.
+nfkc = pandas_udf(_nfkc_batch, StringType()).asNondeterministic()
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -169,32 +169,44 @@ def jaccard(a, b) -> F.Column:
 
 
 def title_similarity_pairs(df: DataFrame, threshold: float = 0.5, bands: int = 40, rows: int = 3,
-                           seed: int = 7) -> DataFrame:
+                           seed: int = 7, rows_per_task: int = 2000) -> DataFrame:
     """Pairs in one block whose title-bigram Jaccard reaches ``threshold``, found by MinHash LSH.
 
-    ``df`` needs posting_id, company_key, job_family_group and ``bigrams`` (an array). With
-    40 bands of 3 rows a pair at Jaccard 0.5 becomes a candidate with probability 0.995;
-    candidates are then scored exactly, so every output pair and its similarity is exact.
+    ``df`` needs posting_id, company_key, job_family_group and ``bigrams`` (an array).
+    Adverts of a block that share a bigram set form one title group, so LSH runs over the
+    distinct titles of each block, not over adverts. With 40 bands of 3 rows a title pair at
+    Jaccard 0.5 becomes a candidate with probability 0.995; candidates are then scored
+    exactly, so every output pair and its similarity are exact. Pairs inside one title group
+    (similarity 1) are built with the salted self-pairing of ``candidate_pairs``.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     k = bands * rows
-    base = df.filter(F.col("company_key").isNotNull() & (F.size("bigrams") > 0))
+    base = (df.filter(F.col("company_key").isNotNull() & (F.size("bigrams") > 0))
+            .select("posting_id", *BLOCK, F.array_sort(F.array_distinct("bigrams")).alias("tb")))
+    titles = base.select(*BLOCK, "tb").distinct()
     seeds = F.array(*[F.lit(seed * 1000 + i) for i in range(k)])
-    sig = base.withColumn("_sig", F.transform(
-        seeds, lambda s: F.array_min(F.transform(F.col("bigrams"), lambda g: F.xxhash64(s, g)))))
-    banded = sig.select("posting_id", *BLOCK, "bigrams", F.posexplode(F.transform(
+    sig = titles.withColumn("_sig", F.transform(
+        seeds, lambda sd: F.array_min(F.transform(F.col("tb"), lambda g: F.xxhash64(sd, g))))).checkpoint()
+    banded = sig.select(*BLOCK, "tb", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice(F.col("_sig"), b * rows + 1, rows)))).alias("_band", "_h"))
-    left = banded.select(*BLOCK, F.col("posting_id").alias("left_id"), "_band", "_h")
-    right = banded.select(*[F.col(c).alias(f"_r_{c}") for c in BLOCK], F.col("posting_id").alias("right_id"),
+    left = banded.select(*BLOCK, F.col("tb").alias("lt"), "_band", "_h")
+    right = banded.select(*[F.col(c).alias(f"_r_{c}") for c in BLOCK], F.col("tb").alias("rt"),
                           F.col("_band").alias("_rband"), F.col("_h").alias("_rh"))
     cond = [left[c].eqNullSafe(right[f"_r_{c}"]) for c in BLOCK] + [
-        left["_band"] == right["_rband"], left["_h"] == right["_rh"], left["left_id"] < right["right_id"]]
-    cand = left.join(right, cond).select("left_id", "right_id").distinct()
-    g = base.select("posting_id", "bigrams")
-    scored = (cand.join(g.withColumnRenamed("posting_id", "left_id").withColumnRenamed("bigrams", "_lb"), "left_id")
-              .join(g.withColumnRenamed("posting_id", "right_id").withColumnRenamed("bigrams", "_rb"), "right_id")
-              .withColumn("similarity", jaccard(F.col("_lb"), F.col("_rb"))))
-    return scored.filter(F.col("similarity") >= threshold).select("left_id", "right_id", "similarity")
+        left["_band"] == right["_rband"], left["_h"] == right["_rh"], left["lt"] < right["rt"]]
+    similar = (left.join(right, cond).select(*BLOCK, "lt", "rt").distinct()
+               .withColumn("similarity", jaccard(F.col("lt"), F.col("rt")))
+               .filter(F.col("similarity") >= threshold))
+    # Expand title pairs to advert pairs (each advert pair once, left_id < right_id).
+    m1 = base.select(*[F.col(c).alias(f"_a_{c}") for c in BLOCK], F.col("tb").alias("_at"), F.col("posting_id").alias("a"))
+    m2 = base.select(*[F.col(c).alias(f"_b_{c}") for c in BLOCK], F.col("tb").alias("_bt"), F.col("posting_id").alias("b"))
+    j = (similar.join(m1, [similar[c].eqNullSafe(m1[f"_a_{c}"]) for c in BLOCK] + [similar.lt == m1._at])
+         .join(m2, [similar[c].eqNullSafe(m2[f"_b_{c}"]) for c in BLOCK] + [similar.rt == m2._bt]))
+    across = j.select(F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"), "similarity")
+    within = _salted_self_pairs(base.select("posting_id", *BLOCK, "tb"), BLOCK + ["tb"], "posting_id",
+                                rows_per_task).select("left_id", "right_id", F.lit(1.0).alias("similarity"))
+    return across.unionByName(within)
 
 
 # ---------------------------------------------------------------- pair scoring

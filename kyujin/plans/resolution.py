@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kyujin import rules
 from kyujin.functions.ids import embedded_origin_id
-from kyujin.functions.text import WHITE_SPACE, char_bigrams, company_key, contains_any, fold, nfkc
+from kyujin.functions.text import WHITE_SPACE, char_bigrams, company_key, contains_any, nfkc, tidy
 from kyujin.operators import resolve
 from kyujin.operators import standardize as std
 from kyujin.operators.lookups import map_titles
@@ -213,7 +213,7 @@ def golden_pair_evaluation(spark: SparkSession, root: str) -> DataFrame:
     g = g.withColumn("posting_id", F.sha2(F.concat_ws("|", "case_id", "platform", "url", "title"), 256))
     g = g.withColumn("_k_raw_title", nfkc(F.col("title"))).withColumn("_k_requirements_raw", nfkc(
         F.col("required_experience_summary")))
-    g = std.tier_fields(g.withColumn("_k_requirements_raw", F.col("_k_requirements_raw")))
+    g = std.tier_fields(g.withColumn("_n_requirements_raw", tidy(F.col("_k_requirements_raw"))))
     g = g.withColumn("title_n", F.lower(F.col("_k_raw_title"))).withColumn("company_key", company_key("company"))
     g = map_titles(g, "title_n", taxonomy(spark, root))
     feats = g.select(
@@ -241,3 +241,27 @@ def golden_pair_evaluation(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(firm).alias("firm_pairs"), F.count_if(firm & predicted).alias("firm_found"),
         F.count_if(level).alias("level_pairs"), F.count_if(level & predicted).alias("level_merged"),
         F.count_if(~same_case).alias("cross_case_pairs"), F.count_if(~same_case & predicted).alias("cross_case_merged"))
+
+
+def learned_match_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train a pairwise classifier on answer-key labels and score the held-out companies' pairs.
+
+    Saves the fitted model and a metrics table (test precision, recall and F1 of the model
+    and of the baseline rule) under ``out``.
+    """
+    from kyujin.operators import learn
+    from kyujin.session import ensure_checkpoint_dir, work_path
+
+    out = out or work_path(spark, "match-model")
+    ensure_checkpoint_dir(spark)
+    features, lab = labelled_pairs(spark, root)
+    pf = learn.pair_features(lab.select("left_id", "right_id"), features).join(
+        lab.select("left_id", "right_id", "is_match"), ["left_id", "right_id"]).checkpoint()
+    model = learn.train(pf)
+    model.write().overwrite().save(f"{out}/model")
+    scored = learn.score(model, pf)
+    metrics = (learn.pair_metrics(scored).withColumn("rule", F.lit("model"))
+               .unionByName(learn.pair_metrics(scored.withColumn("_b", F.col("baseline") > 0), "_b")
+                            .withColumn("rule", F.lit("baseline"))))
+    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    return scored.select("left_id", "right_id", "p_same", "predicted")
