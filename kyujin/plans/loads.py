@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kyujin.operators import loads
 from kyujin.operators import standardize as std
-from kyujin.plans.common import CURRENT_POSTINGS_SQL, skill_aliases, taxonomy
+from kyujin.plans.common import skill_aliases, taxonomy
 from kyujin.session import work_path
 from kyujin.sources.raw_zone import POSTINGS_SCHEMA
 from kyujin.sources.tables import read_table
@@ -24,8 +24,16 @@ def load_postings(spark: SparkSession, root: str, table_root: str, runs: int = 4
     return table.read(loads.ROWS).select(*POSTING_COLUMNS)
 
 
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in POSTING_COLUMNS
+                      if c not in ("posting_id", "fetched_at", "batch_id"))
+
+# Rows tied on (fetched_at, batch_id) should be identical copies; where they are not, the
+# job keeps the row that is greatest column by column (nulls lowest), as stated here.
 LOAD_POSTINGS_SQL = rf"""
-SELECT {", ".join(POSTING_COLUMNS)} FROM ({CURRENT_POSTINGS_SQL})
+SELECT {", ".join(POSTING_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY posting_id
+                               ORDER BY fetched_at DESC, batch_id DESC, {_TIE_ORDER}) AS rn
+  FROM postings) WHERE rn = 1
 """
 
 

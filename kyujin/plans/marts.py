@@ -10,7 +10,7 @@ from kyujin.operators import standardize as std
 from kyujin.operators.lookups import map_titles, skills_in_text
 from kyujin.operators.ordering import global_rank
 from kyujin.functions.text import company_key, nfkc
-from kyujin.plans.common import current_postings, skill_aliases, taxonomy
+from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, skill_aliases, taxonomy
 from kyujin.plans.resolution import CLUSTER_ORIGIN_LINKS_SQL, positions_from_links
 from kyujin.plans.standardize import enriched_postings, standardize_postings
 from kyujin.session import work_path
@@ -83,7 +83,8 @@ def cross_platform_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 CROSS_PLATFORM_OVERLAP_SQL = rf"""
 WITH p AS ({CLUSTER_ORIGIN_LINKS_SQL}),
-s AS (SELECT DISTINCT p.position_id, c.source_platform FROM p JOIN postings c USING (posting_id)
+c AS ({CURRENT_POSTINGS_SQL}),
+s AS (SELECT DISTINCT p.position_id, c.source_platform FROM p JOIN c USING (posting_id)
       WHERE c.source_platform IS NOT NULL)
 SELECT a.source_platform AS site_a, b.source_platform AS site_b, count(*) AS positions
 FROM s a JOIN s b ON a.position_id = b.position_id AND a.source_platform < b.source_platform

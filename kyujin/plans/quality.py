@@ -93,7 +93,7 @@ t AS (SELECT max(c) AS top_n FROM (SELECT count(*) c FROM a WHERE company IS NOT
 f AS (SELECT min(c) AS min_titles FROM (SELECT count(DISTINCT title) c FROM a WHERE job_family_group IS NOT NULL
       GROUP BY job_family_group)),
 checks AS (
-  SELECT 'non_empty' AS check, CAST(n AS DOUBLE) AS observed, 1.0 AS threshold, n >= 1 AS passed FROM s
+  SELECT 'non_empty' AS "check", CAST(n AS DOUBLE) AS observed, 1.0 AS threshold, n >= 1 AS passed FROM s
   UNION ALL SELECT 'distinct_companies', companies, 20, companies >= 20 FROM s
   UNION ALL SELECT 'top_company_share', CASE WHEN n > 0 THEN coalesce(top_n, 0) / n END, 0.15,
         coalesce(CASE WHEN n > 0 THEN coalesce(top_n, 0) / n END <= 0.15, false) FROM s, t
@@ -105,7 +105,7 @@ checks AS (
   UNION ALL SELECT 'salary_type_coverage', schemes, 3, schemes = 3 FROM s
   UNION ALL SELECT 'tier_blended_rows', blended, 5, blended >= 5 FROM s
   UNION ALL SELECT 'negative_controls', negs, 10, negs >= 10 FROM s)
-SELECT check, CAST(observed AS DOUBLE) AS observed, CAST(threshold AS DOUBLE) AS threshold, passed FROM checks
+SELECT "check", CAST(observed AS DOUBLE) AS observed, CAST(threshold AS DOUBLE) AS threshold, passed FROM checks
 """
 
 

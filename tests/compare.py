@@ -44,7 +44,7 @@ def rows_of_spark(df, columns):
 
 
 def rows_of_sql(con, sql, columns):
-    cur = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    cur = con.execute(f"SELECT {', '.join(f'{chr(34)}{c}{chr(34)}' for c in columns)} FROM ({sql})")
     return [tuple(_norm(x) for x in row) for row in cur.fetchall()]
 
 
