@@ -126,13 +126,17 @@ def block_sizes(df: DataFrame, limit: int = 1000) -> DataFrame:
         "oversized", F.col("postings") > limit).select(*BLOCK, "postings", "pairs", "oversized")
 
 
-def _salted_self_pairs(df: DataFrame, block: list[str], id_col: str, rows_per_task: int) -> DataFrame:
+def _salted_self_pairs(df: DataFrame, block: list[str], id_col: str, rows_per_task: int,
+                       payload: list[str] | None = None) -> DataFrame:
     """All id pairs (left < right) within each block, with large blocks split over many tasks.
 
     A block of n rows gets s = ceil(n / rows_per_task) buckets; a row in bucket b is sent to
     the s cells (b, t) on the left and (t, b) on the right, so each pair of rows meets in
-    exactly one cell and no cell holds more than about 2 * rows_per_task rows.
+    exactly one cell and no cell holds more than about 2 * rows_per_task rows. ``payload``
+    columns travel with each side as ``l_<col>`` and ``r_<col>``, so pairs can be scored in
+    the same stage without joining the rows back.
     """
+    payload = payload or []
     sizes = df.groupBy(*block).agg(F.count("*").alias("_n")).select(
         *[F.col(c).alias(f"_sz_{c}") for c in block], "_n")
     sized = df.join(sizes, [df[c].eqNullSafe(sizes[f"_sz_{c}"]) for c in block]).select(
@@ -140,12 +144,15 @@ def _salted_self_pairs(df: DataFrame, block: list[str], id_col: str, rows_per_ta
     sized = sized.withColumn("_b", F.pmod(F.xxhash64(F.col(id_col)), F.col("_s")).cast("int"))
     cells = F.sequence(F.lit(0), F.col("_s") - 1)
     left = sized.select(*[F.col(c).alias(c) for c in block], F.col(id_col).alias("left_id"),
+                        *[F.col(c).alias(f"l_{c}") for c in payload],
                         F.col("_b").alias("_i"), F.explode(cells).alias("_j"))
     right = sized.select(*[F.col(c).alias(f"_r_{c}") for c in block], F.col(id_col).alias("right_id"),
+                         *[F.col(c).alias(f"r_{c}") for c in payload],
                          F.explode(cells).alias("_ri"), F.col("_b").alias("_rj"))
     cond = [left[c].eqNullSafe(right[f"_r_{c}"]) for c in block] + [left["_i"] == right["_ri"], left["_j"] == right["_rj"],
                                                                  left["left_id"] < right["right_id"]]
-    return left.join(right, cond).select("left_id", "right_id", *block)
+    return left.join(right, cond).select("left_id", "right_id", *block,
+                                         *[f"l_{c}" for c in payload], *[f"r_{c}" for c in payload])
 
 
 def candidate_pairs(df: DataFrame, rows_per_task: int = 2000) -> DataFrame:
@@ -220,19 +227,23 @@ def _known_tier(c):
     return F.when(~c.isin(*rules.TIER_EXCEPTIONS), c)
 
 
-def match_pairs(pairs: DataFrame, features: DataFrame, same_threshold: float = 4.0) -> DataFrame:
+def match_pairs(pairs: DataFrame, features: DataFrame | None = None, same_threshold: float = 4.0) -> DataFrame:
     """Score candidate pairs and label them same / related_tier / different.
 
     Rules, in order: an origin-ID link is 'same'; two known, unblended, different tiers are
     'related_tier'; a pair where a tier is unknown and only one side carries a level marker
     is 'related_tier'; otherwise a weighted sum of field agreements (missing fields skipped)
-    decides 'same' at ``same_threshold``.
+    decides 'same' at ``same_threshold``. ``pairs`` either carries ``l_``/``r_`` feature
+    columns already (see ``scored_candidate_pairs``) or is joined to ``features`` here.
     """
-    f = features.select(*MATCH_FEATURES)
-    lf = f.select(*[F.col(c).alias(f"l_{c}") for c in f.columns])
-    rf = f.select(*[F.col(c).alias(f"r_{c}") for c in f.columns])
-    p = pairs.select("left_id", "right_id").join(lf, F.col("left_id") == F.col("l_posting_id")).join(
-        rf, F.col("right_id") == F.col("r_posting_id"))
+    if features is not None:
+        f = features.select(*MATCH_FEATURES)
+        lf = f.select(*[F.col(c).alias(f"l_{c}") for c in f.columns])
+        rf = f.select(*[F.col(c).alias(f"r_{c}") for c in f.columns])
+        p = pairs.select("left_id", "right_id").join(lf, F.col("left_id") == F.col("l_posting_id")).join(
+            rf, F.col("right_id") == F.col("r_posting_id"))
+    else:
+        p = pairs
     origin_link = (
         (F.col("l_source_platform") == "geekly") & (F.col("r_embedded_id") == F.col("l_source_posting_id"))
         | (F.col("r_source_platform") == "geekly") & (F.col("l_embedded_id") == F.col("r_source_posting_id")))
@@ -260,6 +271,15 @@ def match_pairs(pairs: DataFrame, features: DataFrame, same_threshold: float = 4
                     req_sim.alias("requirements_similarity"), origin_link.alias("origin_link"), label.alias("label"))
 
 
+def scored_candidate_pairs(features: DataFrame, rows_per_task: int = 2000, same_threshold: float = 4.0) -> DataFrame:
+    """Candidate pairs built with their features in one salted self-join, then scored."""
+    keyed = features.filter(F.col("company_key").isNotNull()).select(*MATCH_FEATURES)
+    payload = [c for c in MATCH_FEATURES if c not in ("posting_id",)]
+    pairs = _salted_self_pairs(keyed, BLOCK, "posting_id", rows_per_task,
+                               payload)
+    return match_pairs(pairs, None, same_threshold)
+
+
 # ---------------------------------------------------------------- positions
 
 

@@ -45,14 +45,16 @@ def labeled_fields(df: DataFrame) -> DataFrame:
 
     Needs ``_k_`` columns for description_raw, requirements_raw, location_raw, preferred_raw.
     """
-    pref = strip_label(_n(("preferred_raw")))
+    pref = strip_label(_n("preferred_raw"))
     items = F.filter(F.transform(F.split(pref, "、"), lambda x: strip_space(x)), lambda x: F.length(x) > 0)
-    return df.withColumns({
-        "description": strip_label(_n(("description_raw"))),
-        "requirements": strip_label(_n(("requirements_raw"))),
-        "location_text": strip_label(_n(("location_raw"))),
+    out = {
+        "requirements": strip_label(_n("requirements_raw")),
+        "location_text": strip_label(_n("location_raw")),
         "preferred": F.when(pref.isNotNull(), items),
-    })
+    }
+    if "_n_description_raw" in df.columns:
+        out["description"] = strip_label(_n("description_raw"))
+    return df.withColumns(out)
 
 
 def canonical_platform(c) -> F.Column:
@@ -63,8 +65,8 @@ def canonical_platform(c) -> F.Column:
 
 def categories(df: DataFrame) -> DataFrame:
     """Add location, employment_type and via_agency (needs ``_k_location_raw``, ``_k_employment_type``)."""
-    loc = F.regexp_replace(_n(("location_raw")), "^(?:勤務地・エリア|勤務地): *", "")
-    emp = _n(("employment_type"))
+    loc = F.regexp_replace(_n("location_raw"), "^(?:勤務地・エリア|勤務地): *", "")
+    emp = _n("employment_type")
     return df.withColumns({
         "location": F.nullif(loc, F.lit("")),
         "employment_type": F.when(F.startswith(emp, F.lit("正社員")), F.lit("正社員")).otherwise(F.nullif(emp, F.lit(""))),
@@ -74,13 +76,13 @@ def categories(df: DataFrame) -> DataFrame:
 
 def salary_fields(df: DataFrame) -> DataFrame:
     """Add salary_min, salary_max, salary_type and salary_basis (needs ``_k_salary_text``, ``_k_salary_type``)."""
-    s = _n(("salary_text"))
+    s = _n("salary_text")
     bounds = salary.salary_bounds(s, F.col("salary_min"), F.col("salary_max"))
     return (
         df.withColumn("_sal", bounds)
         .withColumn("salary_min", F.col("_sal.salary_min"))
         .withColumn("salary_max", F.col("_sal.salary_max"))
-        .withColumn("salary_type", salary.pay_scheme(s, _n(("salary_type"))))
+        .withColumn("salary_type", salary.pay_scheme(s, _n("salary_type")))
         .withColumn("salary_basis", salary.salary_basis(F.col("_sal")))
         .drop("_sal")
     )
@@ -95,7 +97,7 @@ def posted_fields(df: DataFrame) -> DataFrame:
 
 def tier_fields(df: DataFrame, thresholds=None) -> DataFrame:
     """Add tier, min_years and tier_blended from the label-free requirements text."""
-    req = strip_label(_n(("requirements_raw")))
+    req = strip_label(_n("requirements_raw"))
     return df.withColumn("_t", tier.tier_from_requirements(req, thresholds)).withColumns({
         "tier": F.col("_t.tier"), "min_years": F.col("_t.min_years"), "tier_blended": F.col("_t.tier_blended"),
     }).drop("_t")
@@ -128,8 +130,9 @@ def rejection_reasons(df: DataFrame) -> F.Column:
     return F.array_sort(F.array_distinct(F.array_compact(codes)))
 
 
+# The description is not part of the canonical row, so the standard pass leaves it out.
 NFKC_COLUMNS = ["company_name", "raw_title", "location_raw", "salary_text", "salary_type", "employment_type",
-                "posted_at", "description_raw", "requirements_raw", "preferred_raw"]
+                "posted_at", "requirements_raw", "preferred_raw"]
 
 
 def enrich(current: DataFrame, taxonomy: DataFrame | None = None, aliases: DataFrame | None = None) -> DataFrame:
@@ -147,8 +150,8 @@ def enrich(current: DataFrame, taxonomy: DataFrame | None = None, aliases: DataF
     df = df.withColumns({
         "company_key": company_key_of_nfkc(_k("company_name")),
         "title_n": F.lower(_k("raw_title")),
-        "company_name": _n(("company_name")),
-        "raw_title": _n(("raw_title")),
+        "company_name": _n("company_name"),
+        "raw_title": _n("raw_title"),
     })
     if taxonomy is not None:
         df = map_titles(df, "title_n", taxonomy)

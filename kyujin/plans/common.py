@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kyujin.operators.current import latest_copies
+from kyujin.session import ensure_checkpoint_dir
 from kyujin.sources.tables import read_table
 
 KEY_AND_ORDER = ["posting_id", "fetched_at", "batch_id"]
@@ -23,6 +24,17 @@ def current_postings(spark: SparkSession, root: str, columns: list[str] | None =
     return latest_copies(df)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a per-advert table once (a reliable checkpoint under spark.checkpoint.dir).
+
+    Used where one expensive table feeds several branches of a job (both sides of a pair
+    join, positions and their rows), so the Python and regex work is not repeated per branch,
+    and a lost executor recomputes from the checkpoint instead of the whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def taxonomy(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "title_taxonomy")
 

@@ -11,7 +11,7 @@ from kyujin.functions.text import WHITE_SPACE, char_bigrams, company_key, contai
 from kyujin.operators import resolve
 from kyujin.operators import standardize as std
 from kyujin.operators.lookups import map_titles
-from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, taxonomy
+from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, materialize, taxonomy
 from kyujin.plans.standardize import enriched_postings
 from kyujin.sources.tables import read_table
 
@@ -122,9 +122,8 @@ def match_features(enriched: DataFrame) -> DataFrame:
 
 def match_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Candidate pairs scored on title, requirements, tier and salary and labelled."""
-    features = match_features(enriched_postings(spark, root))
-    pairs = resolve.candidate_pairs(features)
-    return resolve.match_pairs(pairs, features)
+    features = materialize(match_features(enriched_postings(spark, root)))
+    return resolve.scored_candidate_pairs(features)
 
 
 def resolve_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -133,9 +132,9 @@ def resolve_positions(spark: SparkSession, root: str) -> DataFrame:
     Each advert's position is the smallest posting_id of its component of same-position
     edges; the consolidated row carries the sites, salary range, title, skills and dates.
     """
-    enriched = enriched_postings(spark, root)
-    features = match_features(enriched)
-    scored = resolve.match_pairs(resolve.candidate_pairs(features), features)
+    enriched = materialize(enriched_postings(spark, root).select(*POSITION_INPUT))
+    features = materialize(match_features(enriched))
+    scored = resolve.scored_candidate_pairs(features)
     same = scored.filter(F.col("label") == "same").select(F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
     links = resolve.link_by_origin_id(enriched.select("posting_id", "source_platform", "source_posting_id")).select(
         F.col("origin_id").alias("src"), F.col("repost_id").alias("dst"))
@@ -143,6 +142,12 @@ def resolve_positions(spark: SparkSession, root: str) -> DataFrame:
     return resolve.consolidate_positions(position_rows(enriched, pos))
 
 
+POSITION_INPUT = ["posting_id", "source_platform", "source_posting_id", "salary_min", "salary_max", "salary_type",
+                  "canonical_title", "job_family_group", "company_key", "tier", "tier_blended", "skills", "preferred",
+                  "posted_date", "fetched_at", "title_n", "_k_raw_title", "_k_requirements_raw", "requirements",
+                  "location"]
+
+
 def position_rows(enriched: DataFrame, positions: DataFrame) -> DataFrame:
     """Standard fields of each advert with its position_id."""
     return enriched.select("posting_id", "source_platform", "salary_min", "salary_max", "salary_type",
@@ -152,21 +157,21 @@ def position_rows(enriched: DataFrame, positions: DataFrame) -> DataFrame:
 
 def consolidate_positions(spark: SparkSession, root: str) -> DataFrame:
     """One row per origin-link position with the best-known fields of its adverts."""
-    enriched = enriched_postings(spark, root)
+    enriched = materialize(enriched_postings(spark, root).select(*POSITION_INPUT))
     pos = positions_from_links(enriched.select("posting_id", "source_platform", "source_posting_id"))
     return resolve.consolidate_positions(position_rows(enriched, pos))
 
 
 def compare_sources(spark: SparkSession, root: str) -> DataFrame:
     """Per advert of a multi-site position: omitted items and salary, scheme or tier disagreement."""
-    enriched = enriched_postings(spark, root)
+    enriched = materialize(enriched_postings(spark, root).select(*POSITION_INPUT))
     pos = positions_from_links(enriched.select("posting_id", "source_platform", "source_posting_id"))
     return resolve.compare_sources(position_rows(enriched, pos))
 
 
 def labelled_pairs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(features, candidate pairs labelled match when both adverts share an answer-key role)."""
-    features = match_features(enriched_postings(spark, root))
+    features = materialize(match_features(enriched_postings(spark, root)))
     roles = read_table(spark, root, "answer_key").select("posting_id", "role_id").dropDuplicates(["posting_id"])
     pairs = resolve.candidate_pairs(features)
     lab = (pairs.join(roles.withColumnRenamed("posting_id", "left_id").withColumnRenamed("role_id", "_lr"), "left_id")
