@@ -169,6 +169,15 @@ CANONICAL_COLUMNS = [
 ]
 
 
+# Enriched columns the canonical row and the quarantine are built from.
+CANONICAL_COLUMNS_SOURCE = [
+    "posting_id", "source_platform", "source_posting_id", "source_url", "company_name", "company_key",
+    "raw_title", "canonical_title", "job_family_group", "tier", "min_years", "tier_blended", "location",
+    "salary_min", "salary_max", "salary_type", "salary_basis", "employment_type", "via_agency",
+    "posted_date", "requirements", "preferred", "skills", "batch_id",
+]
+
+
 def canonical_rows(enriched: DataFrame) -> DataFrame:
     """The canonical advert columns of valid enriched rows."""
     return enriched.filter(F.size("reasons") == 0).select(

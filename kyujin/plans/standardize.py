@@ -189,3 +189,24 @@ def unmapped_titles_report(spark: SparkSession, root: str) -> DataFrame:
     # Titles compare in code-point order: collate the sort key as binary UTF-8 bytes.
     ranked = global_rank(g, [F.col("postings").desc(), F.col("title").asc()])
     return ranked.select("title", "postings", "platforms", "rank")
+
+
+def publish_standardized(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Standardise the landed adverts and write the results; return the run's counts.
+
+    Writes ``out/canonical`` (partitioned by source_platform), ``out/quarantine`` (rejected
+    adverts with their reasons) and ``out/counts`` (input, valid and rejected adverts). The
+    enriched rows are checkpointed once so the three outputs share one standardisation pass.
+    """
+    from kyujin.plans.common import materialize
+
+    enriched = materialize(enriched_postings(spark, root).select(
+        *std.CANONICAL_COLUMNS_SOURCE, "reasons", "fetched_at"))
+    canonical = std.canonical_rows(enriched)
+    rejected = std.rejected_rows(enriched)
+    canonical.write.mode("overwrite").partitionBy("source_platform").parquet(f"{out}/canonical")
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    counts = enriched.agg(F.count("*").alias("input"), F.count_if(F.size("reasons") == 0).alias("valid"),
+                          F.count_if(F.size("reasons") > 0).alias("rejected"))
+    counts.write.mode("overwrite").parquet(f"{out}/counts")
+    return spark.read.parquet(f"{out}/counts")

@@ -143,3 +143,14 @@ def test_daily_counts_keep_late_rows(spark, small):
     want = postings.groupBy("source_platform", F.to_date("fetched_at").alias("day")).agg(
         F.count("*").alias("rows"), F.countDistinct("posting_id").alias("adverts"))
     assert bag(jobs.daily_counts_of(t)) == bag(want)
+
+
+def test_publish_standardized_writes_all_outputs(spark, small):
+    out = work_path(spark, "publish-test")
+    counts = std_plans.publish_standardized(spark, small, out).first()
+    canonical = spark.read.parquet(f"{out}/canonical")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    distinct_ids = read_table(spark, small, "postings").select("posting_id").distinct().count()
+    assert counts.input == distinct_ids == counts.valid + counts.rejected
+    assert canonical.count() == counts.valid and quarantine.count() == counts.rejected
+    assert bag(canonical.select(*std_plans.std.CANONICAL_COLUMNS)) == bag(std_plans.standardize_postings(spark, small))
