@@ -135,7 +135,7 @@ def star_schema(canonical: DataFrame) -> dict[str, DataFrame]:
 def write_star_schema(tables: dict[str, DataFrame], root: str) -> None:
     """Write each dimension and the fact as its own Parquet table under ``root``."""
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
 
 
 def build_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -263,10 +263,10 @@ def learned_match_model(spark: SparkSession, root: str, out: str | None = None)
     pf = learn.pair_features(lab.select("left_id", "right_id"), features).join(
         lab.select("left_id", "right_id", "is_match"), ["left_id", "right_id"]).checkpoint()
     model = learn.train(pf)
-    model.write().overwrite().save(f"{out}/model")
+    model.write().save(f"{out}/model")
     scored = learn.score(model, pf)
     metrics = (learn.pair_metrics(scored).withColumn("rule", F.lit("model"))
                .unionByName(learn.pair_metrics(scored.withColumn("_b", F.col("baseline") > 0), "_b")
                             .withColumn("rule", F.lit("baseline"))))
-    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    metrics.write.mode("errorifexists").parquet(f"{out}/metrics")
     return scored.select("left_id", "right_id", "p_same", "predicted")

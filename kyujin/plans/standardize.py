@@ -204,9 +204,9 @@ def publish_standardized(spark: SparkSession, root: str, out: str) -> DataFrame:
         *std.CANONICAL_COLUMNS_SOURCE, "reasons", "fetched_at"))
     canonical = std.canonical_rows(enriched)
     rejected = std.rejected_rows(enriched)
-    canonical.write.mode("overwrite").partitionBy("source_platform").parquet(f"{out}/canonical")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    canonical.write.mode("errorifexists").partitionBy("source_platform").parquet(f"{out}/canonical")
+    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
     counts = enriched.agg(F.count("*").alias("input"), F.count_if(F.size("reasons") == 0).alias("valid"),
                           F.count_if(F.size("reasons") > 0).alias("rejected"))
-    counts.write.mode("overwrite").parquet(f"{out}/counts")
+    counts.write.mode("errorifexists").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")

@@ -1,9 +1,10 @@
 """The raw zone: landed adverts stored as one Parquet folder per site.
 
-Writing partitions by site (``source_platform=<site>/part-*``) so a reader can prune
-sites, and replaces the previous run as a whole. Each write task emits at most one file
-per site present in its partition: the rows are not shuffled by site, because seven
-site keys are far too few to spread a large table over a cluster.
+Each run is written to its own folder, partitioned by site (``source_platform=<site>/part-*``)
+so a reader can prune sites, and is then published as the zone's newest version; readers
+see exactly the last published run, never a mix, and nothing is deleted. Each write task
+emits at most one file per site present in its partition: the rows are not shuffled by
+site, because seven site keys are far too few to spread a large table over a cluster.
 
 Files written by other tools may disagree on column types (a salary stored as double,
 an all-null column stored as int or null type, a column left out). ``read_raw_zone``
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from kyujin import rules
+from kyujin.sources.snapshots import SnapshotTable
 
 POSTINGS_SCHEMA = T.StructType([
     T.StructField("posting_id", T.StringType()),
@@ -43,14 +45,22 @@ POSTINGS_SCHEMA = T.StructType([
 ])
 
 
-def write_raw_zone(postings: DataFrame, root: str, partition_col: str = "source_platform") -> None:
-    """Write adverts under ``root/<partition_col>=<site>/``, replacing the previous content."""
-    postings.write.mode("overwrite").partitionBy(partition_col).parquet(root)
+ZONE = "zone"
+
+
+def write_raw_zone(postings: DataFrame, root: str, partition_col: str = "source_platform") -> str:
+    """Publish the adverts as the zone's newest run, one folder per site; return the run's folder."""
+    table = SnapshotTable(postings.sparkSession, root)
+    table.commit({ZONE: postings}, partition_by={ZONE: [partition_col]})
+    return f"{table.latest()[1]}/{ZONE}"
 
 
 def read_zone_back(spark: SparkSession, root: str, schema: T.StructType = POSTINGS_SCHEMA) -> DataFrame:
-    """Read a zone written by ``write_raw_zone`` with the declared schema (site from the folder)."""
-    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+    """Read the last published run of a zone with the declared schema (site from the folder)."""
+    run = SnapshotTable(spark, root).latest()
+    if run is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{run[1]}/{ZONE}").select(*schema.fieldNames())
 
 
 def _site_folder(spark: SparkSession, root: str, site: str) -> DataFrame | None:
@@ -80,8 +90,12 @@ def read_raw_zone(spark: SparkSession, root: str, platforms: list[str] | None =
     Returns the table and a drift report: (site, column, stored type, declared type) for each
     column whose stored type differs from the declared one (``missing`` when a column is absent).
     An all-null column stored under another type becomes null; salaries stored as double become
-    exact bigints. The site comes from the folder name.
+    exact bigints. The site comes from the folder name. A zone published by
+    ``write_raw_zone`` is read at its last published run.
     """
+    published = SnapshotTable(spark, root).latest()
+    if published is not None:
+        root = f"{published[1]}/{ZONE}"
     parts, drift = [], []
     for site in platforms or rules.PLATFORMS:
         df = _site_folder(spark, root, site)

@@ -49,13 +49,16 @@ class SnapshotTable:
         latest = self.latest()
         return None if latest is None else self.spark.read.parquet(f"{latest[1]}/{name}")
 
-    def commit(self, datasets: dict[str, DataFrame]) -> int:
+    def commit(self, datasets: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> int:
         """Write every dataset to a fresh folder, then publish it as the next version."""
         latest = self.latest()
         version = 1 if latest is None else latest[0] + 1
         folder = f"{self.root}/snapshots/{uuid.uuid4().hex}"
         for name, df in datasets.items():
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+            writer = df.write.mode("errorifexists")
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(f"{folder}/{name}")
         record = self.spark.createDataFrame([(folder,)], "path string")
         record.write.mode("errorifexists").parquet(f"{self.root}/commits/v={version}")
         return version

@@ -44,12 +44,13 @@ def test_raw_zone_write_replaces_and_round_trips(spark, small):
     postings = read_table(spark, small, "postings").select(*POSTINGS_SCHEMA.fieldNames())
     path = work_path(spark, "zone-test")
     raw_zone.write_raw_zone(postings.limit(10), path)
-    raw_zone.write_raw_zone(postings, path)
+    run = raw_zone.write_raw_zone(postings, path)
     back = raw_zone.read_zone_back(spark, path)
     assert bag(back) == bag(postings)
-    sites = {r.source_platform for r in spark.read.parquet(f"{path}/source_platform=doda").select(
-        F.lit("doda").alias("source_platform")).distinct().collect()}
-    assert sites == {"doda"}
+    doda = spark.read.parquet(f"{run}/source_platform=doda")
+    assert doda.count() == postings.filter("source_platform = 'doda'").count()
+    # The per-site reader sees the last published run too.
+    assert bag(raw_zone.read_raw_zone(spark, path)[0]) == bag(postings)
 
 
 def test_read_raw_zone_survives_type_drift(spark, small):
