@@ -111,3 +111,14 @@ def char_bigrams(c) -> Column:
     return F.when(n < 2, F.array().cast("array<string>")).otherwise(
         F.array_distinct(F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.substring(s, i, 2)))
     )
+
+
+# Decoration around a job name: 【...】, ◆...◆ and bracketed notes (full-width brackets
+# become ASCII under NFKC).
+TITLE_DECORATION = r"【[^】]*】|◆[^◆]*◆|\([^)]*\)|\[[^\]]*\]"
+
+
+def title_core(folded_title) -> Column:
+    """The job name without decoration, white space removed (expects NFKC, lower-case text)."""
+    x = F.regexp_replace(_col(folded_title), TITLE_DECORATION, "")
+    return F.nullif(F.regexp_replace(x, f"{WHITE_SPACE}+", ""), F.lit(""))

@@ -218,7 +218,7 @@ def title_similarity_pairs(df: DataFrame, threshold: float = 0.5, bands: int = 4
 
 # ---------------------------------------------------------------- pair scoring
 
-MATCH_FEATURES = ["posting_id", "company_key", "job_family_group", "canonical_title", "title_bigrams",
+MATCH_FEATURES = ["posting_id", "company_key", "job_family_group", "canonical_title", "title_core", "title_bigrams",
                   "tier", "tier_blended", "level_marker", "requirements_bigrams", "salary_min", "location",
                   "embedded_id", "source_posting_id", "source_platform"]
 
@@ -256,11 +256,14 @@ def match_pairs(pairs: DataFrame, features: DataFrame | None = None, same_thresh
     # Monthly salary texts are rounded, so annual figures of one position differ by up to 6.
     sal_close = F.abs(F.col("l_salary_min") - F.col("r_salary_min")) <= 6
     same_location = F.col("l_location") == F.col("r_location")
+    same_core = F.col("l_title_core") == F.col("r_title_core")
     score = (
-        F.coalesce(F.when(same_title, 2.5).otherwise(-6.0), F.when(title_sim >= 0.5, 1.0).otherwise(-1.0))
-        + F.coalesce(F.when(lt == rt, 2.0).when(lt.isNotNull() & rt.isNotNull(), -6.0), F.lit(0.0))
-        + F.coalesce(F.when(same_location, 2.0).otherwise(-3.0), F.lit(0.0))
-        + F.coalesce(F.when(sal_close, 3.0).otherwise(-2.0), F.lit(0.0))
+        # Each term is null when a side lacks the field, and a missing field counts as neither.
+        F.coalesce(F.when(same_title, 2.5).when(~same_title, -6.0), F.when(same_core, 2.5),
+                   F.when(title_sim >= 0.5, 1.0).otherwise(-1.0))
+        + F.coalesce(F.when(lt == rt, 2.0).when(lt != rt, -6.0), F.lit(0.0))
+        + F.coalesce(F.when(same_location, 2.0).when(~same_location, -3.0), F.lit(0.0))
+        + F.coalesce(F.when(sal_close, 3.0).when(~sal_close, -2.0), F.lit(0.0))
         + F.when(req_sim >= 0.6, 1.0).otherwise(0.0)
     )
     label = (F.when(origin_link, F.lit("same"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kyujin import rules
 from kyujin.functions.ids import embedded_origin_id
-from kyujin.functions.text import WHITE_SPACE, char_bigrams, company_key, contains_any, nfkc, tidy
+from kyujin.functions.text import WHITE_SPACE, char_bigrams, company_key, contains_any, nfkc, tidy, title_core
 from kyujin.operators import resolve
 from kyujin.operators import standardize as std
 from kyujin.operators.lookups import map_titles
@@ -109,7 +109,7 @@ def match_features(enriched: DataFrame) -> DataFrame:
     """Per-advert evidence used to score pairs (no answer-key column is read)."""
     no_space = f"{WHITE_SPACE}+"
     return enriched.select(
-        "posting_id", "company_key", "job_family_group", "canonical_title",
+        "posting_id", "company_key", "job_family_group", "canonical_title", title_core("title_n").alias("title_core"),
         char_bigrams(F.regexp_replace(F.col("title_n"), no_space, "")).alias("title_bigrams"),
         "tier", "tier_blended",
         (contains_any(F.col("_k_raw_title"), rules.LEVEL_MARKERS)
@@ -218,15 +218,17 @@ def golden_pair_evaluation(spark: SparkSession, root: str) -> DataFrame:
     g = g.withColumn("posting_id", F.sha2(F.concat_ws("|", "case_id", "platform", "url", "title"), 256))
     g = g.withColumn("_k_raw_title", nfkc(F.col("title"))).withColumn("_k_requirements_raw", nfkc(
         F.col("required_experience_summary")))
-    g = std.tier_fields(g.withColumn("_n_requirements_raw", tidy(F.col("_k_requirements_raw"))))
+    # The experience column is an annotator's summary ("same as the base advert"), not the
+    # advert's text, so it gives no tier: levels come from the title's markers only.
+    g = g.withColumn("tier", F.lit("unknown")).withColumn("tier_blended", F.lit(False))
     g = g.withColumn("title_n", F.lower(F.col("_k_raw_title"))).withColumn("company_key", company_key("company"))
     g = map_titles(g, "title_n", taxonomy(spark, root))
     feats = g.select(
         "posting_id", "case_id", "case_type", "company_key", "job_family_group", "canonical_title",
+        title_core("title_n").alias("title_core"),
         char_bigrams(F.regexp_replace(F.col("title_n"), f"{WHITE_SPACE}+", "")).alias("title_bigrams"),
         "tier", "tier_blended",
-        (contains_any(F.col("_k_raw_title"), rules.LEVEL_MARKERS)
-         | contains_any(F.col("_k_requirements_raw"), rules.LEVEL_MARKERS)).alias("level_marker"),
+        contains_any(F.col("_k_raw_title"), rules.LEVEL_MARKERS).alias("level_marker"),
         F.array().cast("array<string>").alias("requirements_bigrams"),
         F.col("salary_min_man_yen").try_cast("int").alias("salary_min"), F.lit(None).cast("string").alias("location"),
         F.lit(None).cast("string").alias("embedded_id"), F.col("posting_id").alias("source_posting_id"),

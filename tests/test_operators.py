@@ -241,3 +241,20 @@ def test_skill_trend_fills_calendar_months(spark):
     assert got[("python", 3)] == (0.0, None)
     assert got[("go", 1)] == (0.5, None)
     assert Counter(k[0] for k in got) == {"python": 3, "go": 3}
+
+
+def test_match_pairs_skip_missing_fields(spark):
+    cols = ["posting_id", "company_key", "job_family_group", "canonical_title", "title_core", "title_bigrams", "tier",
+            "tier_blended", "level_marker", "requirements_bigrams", "salary_min", "location", "embedded_id",
+            "source_posting_id", "source_platform"]
+    # Invented adverts of one company: a and b agree where both have values, c is a leader advert.
+    rows = [("a", "k", None, None, "スクラムマスター", ["ab"], "unknown", False, False, [], 690, None, None, "1", "doda"),
+            ("b", "k", None, None, "スクラムマスター", ["ab"], "unknown", False, False, [], 690, "東京都", None, "2", "hrmos"),
+            ("c", "k", None, None, "スクラムマスター", ["ab"], "unknown", False, True, [], 690, None, None, "3", "talentio")]
+    schema = ("posting_id string, company_key string, job_family_group string, canonical_title string, title_core string, "
+              "title_bigrams array<string>, tier string, tier_blended boolean, level_marker boolean, "
+              "requirements_bigrams array<string>, salary_min int, location string, embedded_id string, "
+              "source_posting_id string, source_platform string")
+    f = spark.createDataFrame(rows, schema).select(*cols)
+    got = {(r.left_id, r.right_id): r.label for r in resolve.scored_candidate_pairs(f).collect()}
+    assert got == {("a", "b"): "same", ("a", "c"): "related_tier", ("b", "c"): "related_tier"}
