@@ -126,22 +126,33 @@ def match_pairs(spark: SparkSession, root: str) -> DataFrame:
     return resolve.scored_candidate_pairs(features)
 
 
-def resolve_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Positions from origin links plus 'same' pair decisions, consolidated to one row each.
-
-    Each advert's position is the smallest posting_id of its component of same-position
-    edges; the consolidated row carries the sites, salary range, title, skills and dates.
-    """
+def resolved_adverts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(enriched adverts, (posting_id, position_id, size)) from origin links plus 'same' pair decisions."""
     enriched = materialize(enriched_postings(spark, root).select(*POSITION_INPUT))
     features = materialize(match_features(enriched))
     scored = resolve.scored_candidate_pairs(features)
     same = scored.filter(F.col("label") == "same").select(F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
     links = resolve.link_by_origin_id(enriched.select("posting_id", "source_platform", "source_posting_id")).select(
         F.col("origin_id").alias("src"), F.col("repost_id").alias("dst"))
-    pos = resolve.connected_components(enriched.select("posting_id"), same.unionByName(links))
+    return enriched, resolve.connected_components(enriched.select("posting_id"), same.unionByName(links))
+
+
+def resolve_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Positions from origin links plus 'same' pair decisions, consolidated to one row each.
+
+    Each advert's position is the smallest posting_id of its component of same-position
+    edges; the consolidated row carries the sites, salary range, title, skills and dates.
+    """
+    enriched, pos = resolved_adverts(spark, root)
     return resolve.consolidate_positions(position_rows(enriched, pos))
 
 
+def evaluate_resolved_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Pairwise precision, recall and F1 of the rule-based positions against the answer key."""
+    _, pos = resolved_adverts(spark, root)
+    return resolve.evaluate_clusters(pos, read_table(spark, root, "answer_key"))
+
+
 POSITION_INPUT = ["posting_id", "source_platform", "source_posting_id", "salary_min", "salary_max", "salary_type",
                   "canonical_title", "job_family_group", "company_key", "tier", "tier_blended", "skills", "preferred",
                   "posted_date", "fetched_at", "title_n", "_k_raw_title", "_k_requirements_raw", "requirements",
