@@ -45,8 +45,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "postin
     """(node, position_id, size): each node labelled by the smallest node id of its component.
 
     Edges are undirected. Only nodes that touch an edge take part in the iterations; each
-    round moves every node to the smallest label among itself and its neighbours, and is
-    checkpointed (under spark.checkpoint.dir) to cut the lineage. A run that has not
+    round moves every node to the smallest label among itself and its neighbours, then to
+    its label's label (pointer jumping, so a chain needs about log2 of its length rounds),
+    and is checkpointed (under spark.checkpoint.dir) to cut the lineage. A run that has not
     converged after ``max_iterations`` rounds raises instead of returning partial components.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
@@ -58,9 +59,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "postin
     converged = False
     for _ in range(max_iterations):
         msgs = e.join(labels, e.a == labels.v).select(F.col("b").alias("v"), F.col("label").alias("cand"))
-        new = labels.join(msgs.groupBy("v").agg(F.min("cand").alias("cand")), "v", "left").select(
-            "v", F.least("label", F.coalesce("cand", "label")).alias("label"), (F.col("cand") < F.col("label")).alias("_chg"))
-        new = new.checkpoint()
+        step = labels.join(msgs.groupBy("v").agg(F.min("cand").alias("cand")), "v", "left").select(
+            "v", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("_old"))
+        # Pointer jumping: a node also takes its label's label, so long chains shrink by
+        # half each round instead of by one edge.
+        hop = step.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
+        new = step.join(hop, step.label == hop._lv, "left").select(
+            "v", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
+        new = new.withColumn("_chg", F.col("label") < F.col("_old")).drop("_old").checkpoint()
         changed = new.filter(F.col("_chg")).limit(1).count()
         labels = new.drop("_chg")
         if changed == 0:

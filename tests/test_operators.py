@@ -258,3 +258,12 @@ def test_match_pairs_skip_missing_fields(spark):
     f = spark.createDataFrame(rows, schema).select(*cols)
     got = {(r.left_id, r.right_id): r.label for r in resolve.scored_candidate_pairs(f).collect()}
     assert got == {("a", "b"): "same", ("a", "c"): "related_tier", ("b", "c"): "related_tier"}
+
+
+def test_connected_components_long_chain_needs_few_rounds(spark):
+    nodes = [f"n{i:03d}" for i in range(256)]
+    edges = [(nodes[i + 1], nodes[i]) for i in range(255)]
+    nd = spark.createDataFrame([(n,) for n in nodes], "posting_id string")
+    ed = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.posting_id: (r.position_id, r.size) for r in resolve.connected_components(nd, ed, max_iterations=20).collect()}
+    assert set(got.values()) == {("n000", 256)}
