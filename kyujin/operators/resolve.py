@@ -41,7 +41,8 @@ def link_by_origin_id(current: DataFrame, origin_platform: str = "geekly") -> Da
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "posting_id",
-                         src: str = "src", dst: str = "dst", max_iterations: int = 100) -> DataFrame:
+                         src: str = "src", dst: str = "dst", max_iterations: int = 100,
+                         pointer_jumping: bool = True) -> DataFrame:
     """(node, position_id, size): each node labelled by the smallest node id of its component.
 
     Edges are undirected. Only nodes that touch an edge take part in the iterations; each
@@ -63,9 +64,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "postin
             "v", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("_old"))
         # Pointer jumping: a node also takes its label's label, so long chains shrink by
         # half each round instead of by one edge.
-        hop = step.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        new = step.join(hop, step.label == hop._lv, "left").select(
-            "v", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
+        if pointer_jumping:
+            hop = step.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
+            new = step.join(hop, step.label == hop._lv, "left").select(
+                "v", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
+        else:
+            new = step
         new = new.withColumn("_chg", F.col("label") < F.col("_old")).drop("_old").checkpoint()
         changed = new.filter(F.col("_chg")).limit(1).count()
         labels = new.drop("_chg")

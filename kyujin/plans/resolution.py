@@ -67,7 +67,9 @@ FROM r
 def positions_from_links(current: DataFrame) -> DataFrame:
     """(posting_id, position_id, size) from origin-ID links over the given current adverts."""
     links = resolve.link_by_origin_id(current).select(F.col("origin_id").alias("src"), F.col("repost_id").alias("dst"))
-    return resolve.connected_components(current.select("posting_id"), links)
+    # Every repost names one origin, so these graphs are stars: two rounds settle them and
+    # pointer jumping would only add a join per round.
+    return resolve.connected_components(current.select("posting_id"), links, pointer_jumping=False)
 
 
 def cluster_origin_links(spark: SparkSession, root: str) -> DataFrame:

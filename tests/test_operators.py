@@ -82,8 +82,11 @@ def test_connected_components_match_union_find(spark):
     edges += [("n050", "n050"), ("n100", "n060")]
     nd = spark.createDataFrame([(n,) for n in nodes], "posting_id string")
     ed = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.posting_id: (r.position_id, r.size) for r in resolve.connected_components(nd, ed).collect()}
-    assert got == brute_components(nodes, edges)
+    want = brute_components(nodes, edges)
+    for jump in (True, False):
+        got = {r.posting_id: (r.position_id, r.size)
+               for r in resolve.connected_components(nd, ed, pointer_jumping=jump).collect()}
+        assert got == want
 
 
 def test_connected_components_fail_loudly_when_not_converged(spark):
