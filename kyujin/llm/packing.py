@@ -67,7 +67,7 @@ def best_fit(lengths: np.ndarray, tokens: int, documents: int, cost: int,
 
 def pack_documents(docs: DataFrame, tokenizer: Broadcast, end_id: int, id_col: str = "doc_id", text_col: str = "text",
                    tokens: int = 4096, documents: int | None = None, cost: int | None = None,
-                   with_ids: bool = False, window_tokens: int = 1 << 24) -> DataFrame:
+                   with_ids: bool = False) -> DataFrame:
     """One row per piece: where it lies in its document and in its sequence.
 
     A document is its text's ids and ``end_id``; a null or empty text leaves the end id alone.
@@ -77,6 +77,7 @@ def pack_documents(docs: DataFrame, tokenizer: Broadcast, end_id: int, id_col: s
     the cost of one full-length document. ``with_ids`` adds the piece's ids themselves.
     """
     documents, cost = documents or tokens, cost or tokens * tokens
+    window_tokens = 1 << 22 if with_ids else 1 << 26  # without their ids, pieces are a few numbers each
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = (f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, "
               "`offset` bigint" + ", ids array<int>" * with_ids)
