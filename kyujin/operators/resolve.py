@@ -15,7 +15,7 @@ Steps, each a Spark job over the canonical adverts:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kyujin import rules
@@ -240,9 +240,9 @@ def _known_tier(c):
 def match_pairs(pairs: DataFrame, features: DataFrame | None = None, same_threshold: float = 4.0) -> DataFrame:
     """Score candidate pairs and label them same / related_tier / different.
 
-    Rules, in order: an origin-ID link is 'same'; two known, unblended, different tiers are
-    'related_tier'; a pair where a tier is unknown and only one side carries a level marker
-    is 'related_tier'; otherwise a weighted sum of field agreements (missing fields skipped)
+    Rules, in order: an origin-ID link is 'same'; two known, unblended, different tiers, or an
+    unknown tier where only one side carries a level marker, are 'related_tier' if the titles
+    agree and 'different' if not; otherwise a weighted sum of field agreements (missing fields skipped)
     decides 'same' at ``same_threshold``. ``pairs`` either carries ``l_``/``r_`` feature
     columns already (see ``scored_candidate_pairs``) or is joined to ``features`` here.
     """
@@ -276,8 +276,10 @@ def match_pairs(pairs: DataFrame, features: DataFrame | None = None, same_thresh
         + F.coalesce(F.when(sal_close, 3.0).when(~sal_close, -2.0), F.lit(0.0))
         + F.when(req_sim >= 0.6, 1.0).otherwise(0.0)
     )
+    titles_agree = F.coalesce(same_title, same_core, F.lit(False))
     label = (F.when(origin_link, F.lit("same"))
-             .when(tiers_split | marker_split, F.lit("related_tier"))
+             .when((tiers_split | marker_split) & titles_agree, F.lit("related_tier"))
+             .when(tiers_split | marker_split, F.lit("different"))
              .when(score >= same_threshold, F.lit("same"))
              .otherwise(F.lit("different")))
     return p.select("left_id", "right_id", F.round(score, 3).alias("score"), title_sim.alias("title_similarity"),
@@ -295,6 +297,46 @@ def scored_candidate_pairs(features: DataFrame, rows_per_task: int = 2000, same_
 
 # ---------------------------------------------------------------- positions
 
+POSITION_KEYS = ["company_key", "title", "tier", "location", "salary_min"]
+SALARY_STEP = 6  # monthly salary texts are rounded, so annual figures of one position differ by up to this
+
+
+def firm_positions(adverts: DataFrame, links: DataFrame) -> DataFrame:
+    """(posting_id, position_id) of every advert, without comparing adverts pair by pair.
+
+    ``adverts`` has posting_id and POSITION_KEYS, null where unknown; ``links`` names the origin
+    advert of each repost. A repost and its origin are one unit that knows what either knows.
+    Units that know all keys form firm groups by them, salaries up to SALARY_STEP apart being
+    one. A unit that lacks some keys joins the one group that fits what it knows; if several
+    fit, it stays alone, so it can never join two groups; if none fits, it joins the units that
+    know and lack the same. Ids are the smallest posting_id.
+    """
+    origin = links.groupBy("repost_id").agg(F.min("origin_id").alias("origin_id"))
+    rows = adverts.join(origin, adverts.posting_id == origin.repost_id, "left").withColumn(
+        "unit", F.coalesce("origin_id", "posting_id")).select("posting_id", "unit", *POSITION_KEYS).checkpoint()
+    units = rows.groupBy("unit").agg(*[F.min(k).alias(k) for k in POSITION_KEYS]).checkpoint()
+    firm = units.dropna(subset=POSITION_KEYS)
+    place = POSITION_KEYS[:4]
+    by_salary = Window.partitionBy(*place).orderBy("salary_min")
+    steps = firm.groupBy(*POSITION_KEYS).agg(F.min("unit").alias("first_unit")).withColumn(
+        "begins", (F.col("salary_min") - F.lag("salary_min").over(by_salary) <= SALARY_STEP).cast("int"))
+    steps = steps.withColumn("run", F.sum(1 - F.coalesce("begins", F.lit(0))).over(by_salary))
+    groups = steps.withColumn("group", F.min("first_unit").over(Window.partitionBy(*place, "run"))).select(
+        *POSITION_KEYS, "group").checkpoint()
+    joined = firm.join(groups, POSITION_KEYS).select("unit", "group")
+    near = groups.withColumn("salary_min", F.explode(F.sequence(F.col("salary_min") - SALARY_STEP, F.col("salary_min") + SALARY_STEP)))
+    for k in range(7):  # each way to lack some of tier, location and salary
+        known = POSITION_KEYS[:2] + [c for i, c in enumerate(POSITION_KEYS[2:]) if k >> i & 1]
+        lacking = [c for c in POSITION_KEYS if c not in known]
+        fits = (near if "salary_min" in known else groups).groupBy(*known).agg(F.min("group").alias("group"), F.max("group").alias("last"))
+        some = units.dropna(subset=known).filter(" AND ".join(f"{c} IS NULL" for c in lacking))
+        alike = some.join(fits, known, "left_anti").groupBy(*known).agg(F.min("unit").alias("group"))
+        only = fits.filter("group = last").drop("last").unionByName(alike)
+        joined = joined.unionByName(some.join(only, known).select("unit", "group"))
+    placed = rows.select("posting_id", "unit").join(joined, "unit", "left").withColumn("group", F.coalesce("group", "unit"))
+    names = placed.groupBy("group").agg(F.min("posting_id").alias("position_id"), F.count("*").alias("size"))
+    return placed.join(names, "group").select("posting_id", "position_id", "size")
+
 
 def consolidate_positions(df: DataFrame) -> DataFrame:
     """One row per position_id: counts, sites, salary range, commonest title, skills, items, dates.

@@ -129,24 +129,23 @@ def match_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolved_adverts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(enriched adverts, (posting_id, position_id, size)) from origin links plus 'same' pair decisions."""
+    """(enriched adverts, (posting_id, position_id, size)) from origin links and firm agreement."""
     enriched = materialize(enriched_postings(spark, root).select(*POSITION_INPUT))
-    features = materialize(match_features(enriched))
-    scored = resolve.scored_candidate_pairs(features)
-    same = scored.filter(F.col("label") == "same").select(F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
-    links = resolve.link_by_origin_id(enriched.select("posting_id", "source_platform", "source_posting_id")).select(
-        F.col("origin_id").alias("src"), F.col("repost_id").alias("dst"))
-    return enriched, resolve.connected_components(enriched.select("posting_id"), same.unionByName(links))
+    tier = F.when(~F.col("tier").isin(*rules.TIER_EXCEPTIONS) & ~F.coalesce("tier_blended", F.lit(False)), F.col("tier"))
+    adverts = enriched.select("posting_id", "company_key", F.coalesce("canonical_title", title_core("title_n")).alias("title"),
+                              tier.alias("tier"), "location", "salary_min")
+    links = resolve.link_by_origin_id(enriched.select("posting_id", "source_platform", "source_posting_id"))
+    return enriched, materialize(resolve.firm_positions(adverts, links))
 
 
 def resolve_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Positions from origin links plus 'same' pair decisions, consolidated to one row each.
+    """Each advert's position id beside what its position's adverts tell together.
 
-    Each advert's position is the smallest posting_id of its component of same-position
-    edges; the consolidated row carries the sites, salary range, title, skills and dates.
+    One row per advert: the consolidated row of its position carries the sites, salary range,
+    title, skills and dates.
     """
     enriched, pos = resolved_adverts(spark, root)
-    return resolve.consolidate_positions(position_rows(enriched, pos))
+    return pos.select("posting_id", "position_id").join(resolve.consolidate_positions(position_rows(enriched, pos)), "position_id")
 
 
 def evaluate_resolved_positions(spark: SparkSession, root: str) -> DataFrame:
