@@ -38,3 +38,8 @@ def local_date_of_offset_timestamp(text: Column) -> Column:
         text.rlike(r"^\d{4}-\d{2}-\d{2}T"),
         F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
     )
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone is."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kyujin.functions.dates import utc_date
 from kyujin.functions.text import company_key
 from kyujin.operators import audit
 from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, postings
@@ -24,7 +25,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, late rows (two or more days) and the largest lag per site and landing day."""
     df = postings(spark, root, ["source_platform", "fetched_at", "batch_id"])
     df = df.withColumn("landing_date", landing_date(F.col("batch_id"))).withColumn(
-        "lag_days", F.datediff("landing_date", F.to_date("fetched_at")))
+        "lag_days", F.datediff("landing_date", utc_date(F.col("fetched_at"))))
     return df.groupBy("source_platform", "landing_date").agg(
         F.count("*").alias("rows"), F.count_if(F.col("lag_days") >= 2).alias("late_rows"),
         F.max("lag_days").cast("int").alias("max_lag_days"))
@@ -163,7 +164,7 @@ FROM m LEFT JOIN platform_profiles p ON m.source_platform IS NOT DISTINCT FROM p
 def approx_distinct_companies(spark: SparkSession, root: str) -> DataFrame:
     """Rows and estimated distinct companies per site and fetch month (HyperLogLog++, 1% error)."""
     df = postings(spark, root, ["source_platform", "fetched_at", "company_name"])
-    df = df.withColumn("month", F.trunc(F.to_date("fetched_at"), "month")).withColumn(
+    df = df.withColumn("month", F.trunc(utc_date(F.col("fetched_at")), "month")).withColumn(
         "company_key", company_key("company_name"))
     return df.groupBy("source_platform", "month").agg(
         F.count("*").alias("rows"), F.approx_count_distinct("company_key", rsd=0.01).alias("companies"))

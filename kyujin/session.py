@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +26,17 @@ def build_session(master: str | None = None, app: str = "kyujin", conf: dict | N
         builder = builder.master(master)
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers, whose Python steps import it."""
+    package = Path(__file__).parent
+    if package.is_dir():  # else it was itself shipped as an archive
+        archive = Path(tempfile.mkdtemp(prefix="kyujin-")) / "kyujin-package"
+        spark.sparkContext.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -14,13 +14,13 @@ declared type, and unions the sites by name.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from kyujin import rules
-from kyujin.sources.snapshots import SnapshotTable
+from kyujin.sources.snapshots import SnapshotTable, folders_in
 
 POSTINGS_SCHEMA = T.StructType([
     T.StructField("posting_id", T.StringType()),
@@ -63,13 +63,13 @@ def read_zone_back(spark: SparkSession, root: str, schema: T.StructType = POSTIN
     return spark.read.schema(schema).parquet(f"{run[1]}/{ZONE}").select(*schema.fieldNames())
 
 
-def _site_folder(spark: SparkSession, root: str, site: str) -> DataFrame | None:
-    for path in (f"{root}/source_platform={site}", f"{root}/{site}"):
-        try:
-            return spark.read.option("mergeSchema", "true").parquet(path)
-        except AnalysisException:
-            continue
-    return None
+def _site_frames(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """A site's files as one table, or one for each file where their column types can't be merged."""
+    try:
+        return [spark.read.option("mergeSchema", "true").parquet(folder)]
+    except (PySparkException, Py4JJavaError):
+        files = spark.read.schema("source_url string").parquet(folder).inputFiles()
+        return [spark.read.parquet(f) for f in files]
 
 
 def _exact_cast(c, stored: T.DataType, declared: T.DataType):
@@ -97,10 +97,8 @@ def read_raw_zone(spark: SparkSession, root: str, platforms: list[str] | None =
     if published is not None:
         root = f"{published[1]}/{ZONE}"
     parts, drift = [], []
-    for site in platforms or rules.PLATFORMS:
-        df = _site_folder(spark, root, site)
-        if df is None:
-            continue
+    folders = {f.removeprefix("source_platform="): f for f in folders_in(spark, root)}
+    for site, df in [(s, df) for s, f in folders.items() if not platforms or s in platforms for df in _site_frames(spark, f"{root}/{f}")]:
         stored = {f.name: f.dataType for f in df.schema.fields}
         cols = []
         for field in schema.fields:

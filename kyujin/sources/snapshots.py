@@ -1,10 +1,10 @@
 """A keyed table published as whole snapshots, with a commit log readers trust.
 
 Each state of the table is written in full to a fresh folder (its datasets, such as the
-rows and the load log, side by side); only then is a one-row commit record written under
-``commits/v=<version>``. Readers take the highest committed version, so a job that stops
-mid-write leaves the previous state in force and never a half-loaded table. Writing a
-version number that already exists fails, so two writers cannot both publish it.
+rows and the load log, side by side). It is then published by moving one finished file,
+which names that folder, to ``commits/<version>.commit``. Readers take the highest version,
+so a job that stops at any point leaves the previous state in force, and what it left behind
+is never read nor in the way. Of two writers of one version, the second fails.
 """
 
 from __future__ import annotations
@@ -12,15 +12,26 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+COMMIT = ".commit"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and the file system that holds it (local, HDFS or object store)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a path, without hidden ones; none if it doesn't exist."""
+    p, fs = _file_system(spark, path)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return sorted(s.getPath().getName() for s in found if s.isDirectory() and s.getPath().getName()[0] not in "_.")
 
 
 class SnapshotTable:
@@ -28,21 +39,15 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> DataFrame | None:
-        if not path_exists(self.spark, f"{self.root}/commits"):
-            return None
-        try:
-            return self.spark.read.parquet(f"{self.root}/commits")
-        except AnalysisException:
-            return None
-
     def latest(self) -> tuple[int, str] | None:
         """(version, folder) of the newest committed state, or None before the first commit."""
-        commits = self._commits()
-        if commits is None:
+        p, fs = _file_system(self.spark, f"{self.root}/commits")
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        versions = [int(n.removesuffix(COMMIT)) for n in names if n.endswith(COMMIT) and n.removesuffix(COMMIT).isdigit()]
+        if not versions:
             return None
-        row = commits.agg(F.max_by("path", "v").alias("path"), F.max("v").alias("v")).collect()[0]
-        return None if row.v is None else (int(row.v), row.path)
+        record = f"{self.root}/commits/{max(versions)}{COMMIT}"
+        return max(versions), self.spark.read.text(record).head()[0]
 
     def read(self, name: str) -> DataFrame | None:
         """A dataset of the newest committed state (None before the first commit)."""
@@ -59,6 +64,19 @@ class SnapshotTable:
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(f"{folder}/{name}")
-        record = self.spark.createDataFrame([(folder,)], "path string")
-        record.write.mode("errorifexists").parquet(f"{self.root}/commits/v={version}")
+        self._publish(version, folder)
         return version
+
+    def _publish(self, version: int, folder: str) -> None:
+        """Write the record beside the log and move it in; the move fails if the version is taken."""
+        jvm = self.spark.sparkContext._jvm
+        draft, fs = _file_system(self.spark, f"{self.root}/drafts/{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(folder, "utf-8"))
+        out.close()
+        record, _ = _file_system(self.spark, f"{self.root}/commits/{version}{COMMIT}")
+        fs.mkdirs(record.getParent())
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            fs.makeQualified(draft).toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        keep = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        context.rename(fs.makeQualified(draft), fs.makeQualified(record), keep)

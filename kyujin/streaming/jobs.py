@@ -1,9 +1,9 @@
 """Structured Streaming jobs over landed adverts and site feeds.
 
 Every job is restartable from its checkpoint folder. Sinks are idempotent: each micro-batch
-is merged into a ``SnapshotTable`` under the not-older rule (replaying an epoch after a
-failure changes nothing, and applied epochs are logged), or written to a file sink whose
-commit log gives exactly-once output.
+is merged into a ``SnapshotTable`` by key, so that replaying one after a failure changes
+nothing and a query with a new checkpoint can go on with the same table, or written to a file
+sink whose commit log gives exactly-once output.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kyujin.functions.dates import utc_date
 from kyujin.functions.text import nfkc
 from kyujin.operators import loads
 from kyujin.operators import standardize as std
@@ -21,8 +22,6 @@ from kyujin.sources import feeds
 from kyujin.sources.raw_zone import POSTINGS_SCHEMA
 from kyujin.sources.snapshots import SnapshotTable
 
-EPOCHS = "epochs"
-
 
 def read_postings_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Landed advert files as an unbounded stream, oldest files first."""
@@ -30,15 +29,6 @@ def read_postings_stream(spark: SparkSession, landing: str, files_per_trigger: i
             .parquet(landing))
 
 
-def _applied(table: SnapshotTable) -> set[int]:
-    log = table.read(EPOCHS)
-    return set() if log is None else {r.epoch for r in log.collect()}
-
-
-def _epochs(spark: SparkSession, done: set[int], epoch: int) -> DataFrame:
-    return spark.createDataFrame([(e,) for e in sorted(done | {epoch})], "epoch bigint")
-
-
 def _run(query_writer, checkpoint: str) -> StreamingQuery:
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -55,11 +45,8 @@ def upsert_latest(table_root: str):
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         table = SnapshotTable(spark, table_root)
-        done = _applied(table)
-        if epoch in done:
-            return
         merged = loads.merge_latest(table.read(loads.ROWS), latest_copies(batch))
-        table.commit({loads.ROWS: merged, EPOCHS: _epochs(spark, done, epoch)})
+        table.commit({loads.ROWS: merged})
     return apply
 
 
@@ -74,22 +61,19 @@ def ingest_latest_copies(stream: DataFrame, table_root: str, checkpoint: str) ->
 COUNTS = "skill_counts"
 
 
-def with_skills(stream: DataFrame, aliases: DataFrame) -> DataFrame:
+def with_skills(adverts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Adverts with their canonical skills (title, requirements and preferred text)."""
     cols = ["raw_title", "requirements_raw", "preferred_raw"]
-    df = std.skill_text(stream.withColumns({f"_k_{c}": nfkc(F.col(c)) for c in cols}))
+    df = std.skill_text(adverts.withColumns({f"_k_{c}": nfkc(F.col(c)) for c in cols}))
     return skills_in_text(df, "_skill_text", aliases).select("posting_id", "fetched_at", "batch_id", "skills")
 
 
-def upsert_skill_counts(table_root: str):
+def upsert_skill_counts(table_root: str, aliases: DataFrame):
     """foreachBatch sink: replace older copies and correct the per-skill counts by the difference."""
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         table = SnapshotTable(spark, table_root)
-        done = _applied(table)
-        if epoch in done:
-            return
-        incoming = latest_copies(batch)
+        incoming = with_skills(latest_copies(batch), aliases)
         stored = table.read(loads.ROWS)
         counts = table.read(COUNTS)
         if stored is None:
@@ -111,13 +95,13 @@ def upsert_skill_counts(table_root: str):
                               .alias("postings")).filter(F.col("postings") > 0))
         rows = winners.drop("_old")
         rows = rows if kept is None else kept.unionByName(rows)
-        table.commit({loads.ROWS: rows, COUNTS: new_counts, EPOCHS: _epochs(spark, done, epoch)})
+        table.commit({loads.ROWS: rows, COUNTS: new_counts})
     return apply
 
 
 def running_skill_counts(stream: DataFrame, aliases: DataFrame, table_root: str, checkpoint: str) -> SnapshotTable:
     """Keep per-skill counts of current adverts, corrected when a newer copy changes its skills."""
-    _run(with_skills(stream, aliases).writeStream.foreachBatch(upsert_skill_counts(table_root)), checkpoint)
+    _run(stream.writeStream.foreachBatch(upsert_skill_counts(table_root, aliases)), checkpoint)
     return SnapshotTable(stream.sparkSession, table_root)
 
 
@@ -131,12 +115,9 @@ def upsert_window_rows(table_root: str):
     def apply(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         table = SnapshotTable(spark, table_root)
-        done = _applied(table)
-        if epoch in done:
-            return
         stored = table.read(loads.ROWS)
         rows = batch if stored is None else stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        table.commit({loads.ROWS: rows, EPOCHS: _epochs(spark, done, epoch)})
+        table.commit({loads.ROWS: rows})
     return apply
 
 
@@ -150,7 +131,7 @@ def daily_platform_counts(stream: DataFrame, table_root: str, checkpoint: str,
     agg = (stream.withWatermark("fetched_at", lateness)
            .groupBy(F.window("fetched_at", "1 day"), "source_platform", "posting_id")
            .agg(F.count("*").alias("rows"))
-           .select("source_platform", F.to_date(F.col("window.start")).alias("day"), "posting_id", "rows"))
+           .select("source_platform", utc_date(F.col("window.start")).alias("day"), "posting_id", "rows"))
     _run(agg.writeStream.outputMode("update").foreachBatch(upsert_window_rows(table_root)), checkpoint)
     return SnapshotTable(stream.sparkSession, table_root)
 

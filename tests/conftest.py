@@ -19,12 +19,11 @@ def data_dir(scale: str) -> str:
 def spark():
     from kyujin.session import build_session
 
-    s = build_session("local[4]", "kyujin-tests", {"spark.sql.shuffle.partitions": "8",
-                                                    "spark.default.parallelism": "8"})
+    # Tests run on one machine, so a folder of its own will do as the shared one.
+    s = build_session("local[4]", "kyujin-tests", {
+        "spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     s.sparkContext.setLogLevel("ERROR")
-    # Tests run on one machine: give the session a shared folder only when none is configured.
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
 
 
