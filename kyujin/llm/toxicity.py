@@ -89,7 +89,7 @@ def sample_labels(labels: DataFrame, per_class: int = 4096, id_col: str = "doc_i
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", per_class: int = 4096, features: int = 2048,
+                 label_col: str = "toxic", per_class: int = 4096, features: int = 1024,
                  groups: Iterable[tuple[str, ...]] = GROUPS, evenness: float = 10.0) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents of each class; ``evenness`` weighs the penalty.
 
