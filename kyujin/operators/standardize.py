@@ -130,7 +130,10 @@ def rejection_reasons(df: DataFrame) -> F.Column:
     return F.array_sort(F.array_distinct(F.array_compact(codes)))
 
 
-# The description is not part of the canonical row, so the standard pass leaves it out.
+# What the standard pass reads of an advert. The description is not part of the canonical row.
+RAW_COLUMNS = ["posting_id", "source_platform", "source_posting_id", "source_url", "company_name", "raw_title",
+               "location_raw", "salary_min", "salary_max", "salary_type", "salary_text", "employment_type", "agency",
+               "posted_at", "requirements_raw", "preferred_raw", "fetched_at", "batch_id"]
 NFKC_COLUMNS = ["company_name", "raw_title", "location_raw", "salary_text", "salary_type", "employment_type",
                 "posted_at", "requirements_raw", "preferred_raw"]
 

@@ -14,7 +14,8 @@ from kyujin.functions.text import company_key, company_key_of_nfkc, contains_any
 from kyujin.operators import standardize as std
 from kyujin.operators.lookups import map_titles, skills_in_text
 from kyujin.operators.ordering import global_rank
-from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, postings, skill_aliases, taxonomy
+from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, materialize, postings, skill_aliases, taxonomy
+from kyujin.session import work_path
 
 POSTINGS_COLUMNS = [
     "posting_id", "source_posting_id", "source_platform", "source_url", "company_name", "raw_title",
@@ -158,6 +159,16 @@ def validate_canonical(spark: SparkSession, root: str) -> DataFrame:
         "posting_id", "source_platform", "reasons", (F.size("reasons") == 0).alias("valid"))
 
 
+def quarantine_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """The result of ``validate_canonical``, after its rejected adverts were written to a quarantine table.
+
+    The table is a new folder ``quarantine-...`` under the shared work folder for each run.
+    """
+    checked = materialize(validate_canonical(spark, root))
+    checked.filter(~F.col("valid")).drop("valid").write.parquet(work_path(spark, "quarantine"))
+    return checked
+
+
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected adverts per site and reason, beside the site's current advert count."""
     v = validate_canonical(spark, root)
@@ -171,7 +182,7 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_postings(spark: SparkSession, root: str) -> DataFrame:
     """Current adverts with every standard field and the validation reasons."""
-    return std.enrich(current_postings(spark, root), taxonomy(spark, root), skill_aliases(spark, root))
+    return std.enrich(current_postings(spark, root, std.RAW_COLUMNS), taxonomy(spark, root), skill_aliases(spark, root))
 
 
 def standardize_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -198,8 +209,6 @@ def publish_standardized(spark: SparkSession, root: str, out: str) -> DataFrame:
     adverts with their reasons) and ``out/counts`` (input, valid and rejected adverts). The
     enriched rows are checkpointed once so the three outputs share one standardisation pass.
     """
-    from kyujin.plans.common import materialize
-
     enriched = materialize(enriched_postings(spark, root).select(
         *std.CANONICAL_COLUMNS_SOURCE, "reasons", "fetched_at"))
     canonical = std.canonical_rows(enriched)
@@ -210,3 +219,13 @@ def publish_standardized(spark: SparkSession, root: str, out: str) -> DataFrame:
                           F.count_if(F.size("reasons") > 0).alias("rejected"))
     counts.write.mode("errorifexists").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
+
+
+def publish_canonical(spark: SparkSession, root: str) -> DataFrame:
+    """Write the canonical table, the quarantine and the counts to a new folder; return the canonical table.
+
+    The folder is ``standardized-...`` under the shared work folder, one for each run.
+    """
+    out = work_path(spark, "standardized")
+    publish_standardized(spark, root, out)
+    return spark.read.schema(standardize_postings(spark, root).schema).parquet(f"{out}/canonical").select(*std.CANONICAL_COLUMNS)

@@ -155,3 +155,8 @@ def test_publish_standardized_writes_all_outputs(spark, small):
     assert counts.input == distinct_ids == counts.valid + counts.rejected
     assert canonical.count() == counts.valid and quarantine.count() == counts.rejected
     assert bag(canonical.select(*std_plans.std.CANONICAL_COLUMNS)) == bag(std_plans.standardize_postings(spark, small))
+
+
+def test_published_canonical_table_and_quarantine_equal_the_plain_results(spark, small):
+    assert bag(std_plans.publish_canonical(spark, small)) == bag(std_plans.standardize_postings(spark, small))
+    assert bag(std_plans.quarantine_rejected(spark, small)) == bag(std_plans.validate_canonical(spark, small))

@@ -63,3 +63,7 @@ def test_python_step_is_seen_in_the_plan(spark, small):
     for udfs in re.findall(r"ArrowEvalPython \[([^\]]*)\]", text):
         names |= set(re.findall(r"(\w+)\(", udfs))
     assert names == {"_nfkc_batch"}
+
+
+def test_standard_pass_does_not_read_the_description(spark, small):
+    assert "description_raw" not in plan_text(standardize.standardize_postings(spark, small))
