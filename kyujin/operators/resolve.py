@@ -297,47 +297,85 @@ def scored_candidate_pairs(features: DataFrame, rows_per_task: int = 2000, same_
 
 # ---------------------------------------------------------------- positions
 
-POSITION_KEYS = ["company_key", "title", "tier", "location", "salary_min"]
-SALARY_STEP = 6  # monthly salary texts are rounded, so annual figures of one position differ by up to this
+EMPLOYER = ["company_key", "location"]
+TRAITS = ["title", "tier", "month", "span"]
+RAISE_STEP = 2  # months' pay, in man-yen, between two versions of a salary whose bounds rose together
 
 
 def firm_positions(adverts: DataFrame, links: DataFrame) -> DataFrame:
-    """(posting_id, position_id) of every advert, without comparing adverts pair by pair.
-
-    ``adverts`` has posting_id and POSITION_KEYS, null where unknown; ``links`` names the origin
-    advert of each repost. A repost and its origin are one unit that knows what either knows.
-    Units that know all keys form firm groups by them, salaries up to SALARY_STEP apart being
-    one. A unit that lacks some keys joins the one group that fits what it knows; if several
-    fit, it stays alone, so it can never join two groups; if none fits, it joins the units that
-    know and lack the same. Ids are the smallest posting_id.
+    """(posting_id, position_id, size) of every advert, without comparing adverts pair by pair.
+
+    ``adverts`` has posting_id, company_key, location, title (null outside the taxonomy),
+    title_core, tier, salary_min and salary_max, null where unknown; ``links`` names the origin
+    advert of each repost. A repost and its origin at one company are one unit that knows what
+    either knows. Sites round the pay of a month, so salaries are compared by it, and by the
+    span between their bounds, which tells apart positions that start alike.
+
+    Units that know every trait form groups by them. Those that lack some join the one group
+    that fits what they know, from those that lack least on. If several groups fit, the unit
+    stays alone, so it can never join two; if none fits, units that know and lack the same form
+    a group. Adverts without a company stay alone. Ids are the smallest posting_id.
     """
-    origin = links.groupBy("repost_id").agg(F.min("origin_id").alias("origin_id"))
-    rows = adverts.join(origin, adverts.posting_id == origin.repost_id, "left").withColumn(
-        "unit", F.coalesce("origin_id", "posting_id")).select("posting_id", "unit", *POSITION_KEYS).checkpoint()
-    units = rows.groupBy("unit").agg(*[F.min(k).alias(k) for k in POSITION_KEYS]).checkpoint()
-    firm = units.dropna(subset=POSITION_KEYS)
-    place = POSITION_KEYS[:4]
-    by_salary = Window.partitionBy(*place).orderBy("salary_min")
-    steps = firm.groupBy(*POSITION_KEYS).agg(F.min("unit").alias("first_unit")).withColumn(
-        "begins", (F.col("salary_min") - F.lag("salary_min").over(by_salary) <= SALARY_STEP).cast("int"))
-    steps = steps.withColumn("run", F.sum(1 - F.coalesce("begins", F.lit(0))).over(by_salary))
-    groups = steps.withColumn("group", F.min("first_unit").over(Window.partitionBy(*place, "run"))).select(
-        *POSITION_KEYS, "group").checkpoint()
-    joined = firm.join(groups, POSITION_KEYS).select("unit", "group")
-    near = groups.withColumn("salary_min", F.explode(F.sequence(F.col("salary_min") - SALARY_STEP, F.col("salary_min") + SALARY_STEP)))
-    for k in range(7):  # each way to lack some of tier, location and salary
-        known = POSITION_KEYS[:2] + [c for i, c in enumerate(POSITION_KEYS[2:]) if k >> i & 1]
-        lacking = [c for c in POSITION_KEYS if c not in known]
-        fits = (near if "salary_min" in known else groups).groupBy(*known).agg(F.min("group").alias("group"), F.max("group").alias("last"))
-        some = units.dropna(subset=known).filter(" AND ".join(f"{c} IS NULL" for c in lacking))
-        alike = some.join(fits, known, "left_anti").groupBy(*known).agg(F.min("unit").alias("group"))
-        only = fits.filter("group = last").drop("last").unionByName(alike)
-        joined = joined.unionByName(some.join(only, known).select("unit", "group"))
+    company = adverts.select(F.col("posting_id").alias("origin_id"), F.col("company_key").alias("origin_company"))
+    origin = links.join(company, "origin_id").groupBy("repost_id").agg(F.min(F.struct("origin_id", "origin_company")).alias("of"))
+    of_origin = F.col("company_key").isNull() | (F.col("company_key") == F.col("of.origin_company"))
+    month = F.bround(F.col("salary_min") / 12).cast("bigint")
+    rows = adverts.join(origin, adverts.posting_id == origin.repost_id, "left").select(
+        "posting_id", F.coalesce(F.when(of_origin, F.col("of.origin_id")), "posting_id").alias("unit"), "company_key",
+        "location", "title", "title_core", "tier", month.alias("month"),
+        (F.col("salary_max") - F.col("salary_min")).cast("bigint").alias("span")).checkpoint()
+    units = rows.groupBy("unit").agg(*[F.min(c).alias(c) for c in [*EMPLOYER, *TRAITS, "title_core"]]).filter(
+        F.col("company_key").isNotNull()).withColumns({
+            "location": F.coalesce("location", F.lit("")),
+            "title_core": F.when(F.col("title").isNull(), F.col("title_core"))}).checkpoint()
+
+    like = [*EMPLOYER, "title", "tier", "span"]
+    by_pay = Window.partitionBy(*like).orderBy("month")
+    runs = units.dropna(subset=TRAITS).groupBy(*like, "month").agg(F.min("unit").alias("first_unit")).withColumn(
+        "rise", F.col("month") - F.lag("month").over(by_pay)).withColumn(
+        "run", F.count_if(F.coalesce(F.col("rise") > RAISE_STEP, F.lit(False))).over(by_pay))
+    groups = runs.withColumn("group", F.min("first_unit").over(Window.partitionBy(*like, "run"))).select(
+        *EMPLOYER, *TRAITS, "group").checkpoint()
+    joined = units.dropna(subset=TRAITS).join(groups, [*EMPLOYER, *TRAITS]).select("unit", "group")
+
+    pay = [["span"], ["month", "span"]]
+    rest = [[*some, *lacking] for some in (["tier"], ["title"], ["title", "tier"]) for lacking in ([], *pay)]
+    for lacks in ([pay[0]], [pay[1]], rest):
+        placed, formed = _join_groups(units, groups, lacks)
+        joined, groups = joined.unionByName(placed), groups.unionByName(formed)
     placed = rows.select("posting_id", "unit").join(joined, "unit", "left").withColumn("group", F.coalesce("group", "unit"))
     names = placed.groupBy("group").agg(F.min("posting_id").alias("position_id"), F.count("*").alias("size"))
     return placed.join(names, "group").select("posting_id", "position_id", "size")
 
 
+def _join_groups(units: DataFrame, groups: DataFrame, lacks: list[list[str]]) -> tuple[DataFrame, DataFrame]:
+    """Place the units that lack exactly one of the given sets of traits: (unit, group), and the groups newly formed."""
+    views = F.array(*[F.struct(*[F.when(F.lit(c not in lacking), F.col(c)).alias(c) for c in TRAITS]) for lacking in lacks])
+    fits = groups.select(*EMPLOYER, "group", F.explode(views).alias("seen")).groupBy(
+        *[F.col(c).alias(f"of_{c}") for c in EMPLOYER], *[F.col(f"seen.{c}").alias(f"of_{c}") for c in TRAITS]).agg(
+        F.min("group").alias("group"), F.max("group").alias("last"))
+    wanted = F.lit(False)
+    for lacking in lacks:
+        exact = F.lit(True)
+        for c in TRAITS:
+            exact &= F.col(c).isNull() if c in lacking else F.col(c).isNotNull()
+        wanted |= exact
+    known = [*EMPLOYER, *TRAITS]
+    some = units.filter(wanted).join(fits, _equal(known, "of_"), "left").select("unit", *known, "title_core", "group", "last").checkpoint()
+    new = some.filter(F.col("group").isNull()).groupBy(*known, "title_core").agg(F.min("unit").alias("group"))
+    alike = new.select(*[F.col(c).alias(f"of_{c}") for c in [*known, "title_core"]], "group")
+    together = some.filter(F.col("group").isNull()).drop("group").join(alike, _equal([*known, "title_core"], "of_")).select("unit", "group")
+    return some.filter(F.col("group") == F.col("last")).select("unit", "group").unionByName(together), new.select(*known, "group")
+
+
+def _equal(columns: list[str], prefix: str) -> F.Column:
+    """Each column equals its prefixed namesake, nulls included."""
+    same = F.lit(True)
+    for c in columns:
+        same &= F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
+    return same
+
+
 def consolidate_positions(df: DataFrame) -> DataFrame:
     """One row per position_id: counts, sites, salary range, commonest title, skills, items, dates.
 

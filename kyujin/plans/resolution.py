@@ -131,9 +131,9 @@ def match_pairs(spark: SparkSession, root: str) -> DataFrame:
 def resolved_adverts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(enriched adverts, (posting_id, position_id, size)) from origin links and firm agreement."""
     enriched = materialize(enriched_postings(spark, root).select(*POSITION_INPUT))
-    tier = F.when(~F.col("tier").isin(*rules.TIER_EXCEPTIONS) & ~F.coalesce("tier_blended", F.lit(False)), F.col("tier"))
-    adverts = enriched.select("posting_id", "company_key", F.coalesce("canonical_title", title_core("title_n")).alias("title"),
-                              tier.alias("tier"), "location", "salary_min")
+    tier = F.when(~F.col("tier").isin(*rules.TIER_EXCEPTIONS), F.col("tier"))
+    adverts = enriched.select("posting_id", "company_key", F.col("canonical_title").alias("title"), title_core("title_n").alias("title_core"),
+                              tier.alias("tier"), "location", "salary_min", "salary_max")
     links = resolve.link_by_origin_id(enriched.select("posting_id", "source_platform", "source_posting_id"))
     return enriched, materialize(resolve.firm_positions(adverts, links))
 
@@ -148,6 +148,11 @@ def resolve_positions(spark: SparkSession, root: str) -> DataFrame:
     return pos.select("posting_id", "position_id").join(resolve.consolidate_positions(position_rows(enriched, pos)), "position_id")
 
 
+def assign_position_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The id and size of each advert's position, so an opening counts once however many sites carry it."""
+    return resolved_adverts(spark, root)[1]
+
+
 def evaluate_resolved_positions(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise precision, recall and F1 of the rule-based positions against the answer key."""
     _, pos = resolved_adverts(spark, root)

@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from kyujin.functions.dates import utc_date
-from kyujin.operators.resolve import POSITION_KEYS, firm_positions
+from kyujin.operators.resolve import firm_positions
 from kyujin.session import work_path
 from kyujin.sources.feeds import map_feed_records
 from kyujin.sources.raw_zone import POSTINGS_SCHEMA, read_raw_zone
@@ -89,11 +89,25 @@ def test_utc_day_in_any_session(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+ADVERT_TRAITS = "posting_id string, company_key string, title string, tier string, location string, salary_min int"
+
+
 def test_an_incomplete_advert_joins_no_two_positions(spark):
     rows = [("a1", "co", "SRE", "mid", "Tokyo", 500), ("a2", "co", "SRE", "mid", "Tokyo", 504), ("b1", "co", "SRE", "mid", "Tokyo", 700),
             ("x", "co", "SRE", "mid", "Tokyo", None), ("y", "co", "SRE", None, "Tokyo", 702), ("z", "co", "SRE", "lead", "Tokyo", None),
             ("r", "co", None, None, None, None), ("n", None, None, None, None, None)]
-    df = spark.createDataFrame(rows, f"posting_id string, {', '.join(f'{c} string' for c in POSITION_KEYS[:4])}, salary_min int")
+    df = spark.createDataFrame(rows, ADVERT_TRAITS).withColumns({
+        "salary_max": F.lit(None).cast("int"), "title_core": F.col("title")})
     links = spark.createDataFrame([("a2", "r")], "origin_id string, repost_id string")
     got = {r.posting_id: r.position_id for r in firm_positions(df, links).collect()}
     assert got == {"a1": "a1", "a2": "a1", "r": "a1", "b1": "b1", "y": "b1", "x": "x", "z": "z", "n": "n"}
+
+
+def test_positions_that_start_alike_differ_by_span(spark):
+    rows = [("a1", "co", "SRE", "mid", "Tokyo", 500, 600), ("a2", "co", "SRE", "mid", "Tokyo", 520, 620), ("b1", "co", "SRE", "mid", "Tokyo", 500, 700),
+            ("m", "co", "SRE", "mid", "Tokyo", 504, None), ("c1", "co", "SRE", "mid", "Osaka", 800, 900), ("c2", "co", "SRE", "mid", "Osaka", 804, None),
+            ("c3", "co", "SRE", "mid", "Osaka", None, None), ("c4", "co", None, "mid", "Osaka", 804, None), ("o", "other", "SRE", "mid", "Osaka", 800, 900)]
+    df = spark.createDataFrame(rows, f"{ADVERT_TRAITS}, salary_max int").withColumn("title_core", F.lit("sre"))
+    links = spark.createDataFrame([("a1", "o")], "origin_id string, repost_id string")  # of another company, so not followed
+    got = {r.posting_id: (r.position_id, r.size) for r in firm_positions(df, links).collect()}
+    assert got == {"a1": ("a1", 2), "a2": ("a1", 2), "b1": ("b1", 1), "m": ("m", 1), "o": ("o", 1), **{c: ("c1", 4) for c in ("c1", "c2", "c3", "c4")}}
