@@ -61,7 +61,7 @@ def refresh_canonical(spark: SparkSession, root: str, table_root: str, runs: int
     postings = read_table(spark, root, "postings").select(*POSTING_COLUMNS)
     groups = loads.split_runs(loads.batch_ids(postings), runs)
     transform = standardized_state(taxonomy(spark, root), skill_aliases(spark, root))
-    table = loads.load_runs(spark, postings, table_root, groups, transform, stop_after=stop_after)
+    table = loads.load_runs(spark, postings, table_root, groups, transform, stop_after, rejects_of_state)
     return table.read(loads.ROWS)
 
 
