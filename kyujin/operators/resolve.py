@@ -295,6 +295,26 @@ def scored_candidate_pairs(features: DataFrame, rows_per_task: int = 2000, same_
     return match_pairs(pairs, None, same_threshold)
 
 
+def agreement_counts(adverts: DataFrame, fields: list[str]) -> DataFrame:
+    """Per field, candidate pairs that know it on both sides and how many agree, by whether their role_id is the same.
+
+    Candidates share a block. Pairs are counted as n(n-1)/2 over groups of adverts, and never built.
+    """
+    spark = adverts.sparkSession
+    ensure_checkpoint_dir(spark)
+    known = F.filter(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in fields]),
+                     lambda x: x["value"].isNotNull())
+    cells = adverts.filter(F.col("company_key").isNotNull() & F.col("role_id").isNotNull()).select(
+        *BLOCK, "role_id", F.explode(known).alias("x")).groupBy(*BLOCK, "role_id", "x.field", "x.value").agg(
+        F.count("*").alias("n")).checkpoint()
+    out = spark.createDataFrame([(c,) for c in fields], "field string")
+    for name, keys in {"pairs": [], "n_match": ["role_id"], "agree": ["value"], "match_agree": ["role_id", "value"]}.items():
+        groups = cells.groupBy("field", *BLOCK, *keys).agg(F.sum("n").alias("n"))
+        out = out.join(groups.groupBy("field").agg(F.sum(F.expr("n * (n - 1) div 2")).alias(name)), "field", "left").fillna(0, [name])
+    return out.select("field", "n_match", (F.col("pairs") - F.col("n_match")).alias("n_nonmatch"), "match_agree",
+                      (F.col("agree") - F.col("match_agree")).alias("nonmatch_agree"))
+
+
 # ---------------------------------------------------------------- positions
 
 EMPLOYER = ["company_key", "location"]

@@ -10,7 +10,7 @@ from kyujin.operators import standardize as std
 from kyujin.operators.lookups import map_titles, skills_in_text
 from kyujin.operators.ordering import global_rank
 from kyujin.functions.text import company_key, nfkc
-from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, skill_aliases, taxonomy
+from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, materialize, skill_aliases, taxonomy
 from kyujin.plans.resolution import CLUSTER_ORIGIN_LINKS_SQL, positions_from_links
 from kyujin.plans.standardize import enriched_postings, standardize_postings
 from kyujin.session import work_path
@@ -36,7 +36,7 @@ def _skills_and_dates(spark: SparkSession, root: str) -> DataFrame:
     cur = current_postings(spark, root, SKILL_COLUMNS + ["posted_at"])
     df = _with_skills(spark, root, cur)
     df = std.posted_fields(df.withColumn("_k_posted_at", nfkc(F.col("posted_at"))))
-    return df.select("posting_id", "skills", "posted_date")
+    return materialize(df.select("posting_id", "skills", "posted_date"))
 
 
 def skill_mention_share_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -141,5 +141,5 @@ def write_star_schema(tables: dict[str, DataFrame], root: str) -> None:
 def build_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and write the star schema from canonical adverts; return the fact table as written."""
     out = out or work_path(spark, "star")
-    write_star_schema(star_schema(standardize_postings(spark, root)), out)
+    write_star_schema(star_schema(materialize(standardize_postings(spark, root))), out)
     return spark.read.parquet(f"{out}/fact_posting")

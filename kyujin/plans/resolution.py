@@ -197,31 +197,19 @@ def labelled_pairs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     return features, lab
 
 
+WEIGHED_FIELDS = ["canonical_title", "tier", "location", "salary_min", "salary_type"]
+
+
 def estimate_match_weights(spark: SparkSession, root: str) -> DataFrame:
     """Agreement rates among true (m) and false (u) candidate pairs and log2(m/u) weights, per field."""
-    features, lab = labelled_pairs(spark, root)
-    fields = ["canonical_title", "tier", "location", "salary_min", "salary_type"]
-    f = features.select("posting_id", *[
-        (F.when(~F.col(c).isin(*rules.TIER_EXCEPTIONS), F.col(c)) if c == "tier" else F.col(c)).cast("string").alias(c)
-        for c in fields])
-    lf = f.select(F.col("posting_id").alias("left_id"), *[F.col(c).alias(f"l_{c}") for c in fields])
-    rf = f.select(F.col("posting_id").alias("right_id"), *[F.col(c).alias(f"r_{c}") for c in fields])
-    j = lab.select("left_id", "right_id", "is_match").join(lf, "left_id").join(rf, "right_id")
-    stacked = j.select("is_match", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("field"), (F.col(f"l_{c}") == F.col(f"r_{c}")).alias("agree")) for c in fields
-    ])).alias("x")).select("is_match", "x.field", "x.agree").filter(F.col("agree").isNotNull())
-    g = stacked.groupBy("field").agg(
-        F.count_if("is_match").alias("n_match"), F.count_if(~F.col("is_match")).alias("n_nonmatch"),
-        F.count_if(F.col("is_match") & F.col("agree")).alias("_ma"),
-        F.count_if(~F.col("is_match") & F.col("agree")).alias("_ua"))
-    m = F.when(F.col("n_match") > 0, F.col("_ma") / F.col("n_match"))
-    u = F.when(F.col("n_nonmatch") > 0, F.col("_ua") / F.col("n_nonmatch"))
-    out = g.withColumn("m", m).withColumn("u", u)
+    tier = F.when(~F.col("tier").isin(*rules.TIER_EXCEPTIONS), F.col("tier"))
+    adverts = enriched_postings(spark, root).select("posting_id", *resolve.BLOCK, *WEIGHED_FIELDS).withColumn("tier", tier)
+    roles = read_table(spark, root, "answer_key").select("posting_id", "role_id").dropDuplicates(["posting_id"])
+    counts = resolve.agreement_counts(adverts.join(roles, "posting_id"), WEIGHED_FIELDS)
+    m = F.when(F.col("n_match") > 0, F.col("match_agree") / F.col("n_match"))
+    u = F.when(F.col("n_nonmatch") > 0, F.col("nonmatch_agree") / F.col("n_nonmatch"))
     weight = F.when((F.col("m") > 0) & (F.col("u") > 0), F.log2(F.col("m") / F.col("u")))
-    fields_df = spark.createDataFrame([(c,) for c in fields], "field string")
-    return fields_df.join(out.withColumn("weight", weight), "field", "left").select(
-        "field", F.coalesce("n_match", F.lit(0)).alias("n_match"), F.coalesce("n_nonmatch", F.lit(0)).alias("n_nonmatch"),
-        "m", "u", "weight")
+    return counts.withColumns({"m": m, "u": u}).select("field", "n_match", "n_nonmatch", "m", "u", weight.alias("weight"))
 
 
 def golden_pair_evaluation(spark: SparkSession, root: str) -> DataFrame:

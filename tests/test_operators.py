@@ -270,3 +270,16 @@ def test_connected_components_long_chain_needs_few_rounds(spark):
     ed = spark.createDataFrame(edges, "src string, dst string")
     got = {r.posting_id: (r.position_id, r.size) for r in resolve.connected_components(nd, ed, max_iterations=20).collect()}
     assert set(got.values()) == {("n000", 256)}
+
+
+def test_agreement_counts_match_pair_enumeration(spark):
+    rows = [(f"p{i}", None if i == 9 else f"c{i % 2}", None if i % 5 == 0 else "f", f"r{i % 4}", None if i % 7 == 0 else f"t{i % 3}", i % 2 or None)
+            for i in range(40)]
+    df = spark.createDataFrame(rows, "posting_id string, company_key string, job_family_group string, role_id string, tier string, salary_min int")
+    want = {c: [0, 0, 0, 0] for c in ("tier", "salary_min")}
+    for a, b in itertools.combinations(rows, 2):
+        for c, k in (("tier", 4), ("salary_min", 5)):
+            if a[1] is not None and a[1:3] == b[1:3] and a[k] is not None and b[k] is not None:
+                want[c][a[3] != b[3]] += 1
+                want[c][2 + (a[3] != b[3])] += a[k] == b[k]
+    assert {r[0]: list(r[1:]) for r in resolve.agreement_counts(df, ["tier", "salary_min"]).collect()} == want
