@@ -37,12 +37,9 @@ def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Four fifths of the tokens, as near the target weights as the text at hand allows.
-
-    Each document is read once at most: repeats would bring back what an earlier stage removed.
-    """
+    """Every document at least once, those of scarce sources up to four times to reach the target weights."""
     tokens = token_count(F.col("text"), ship_tokenizer(spark, WORD_TOKENIZER))
-    return mix_sources(docs, tokens, mix_levels(), MIX_WEIGHTS, share=0.8, max_epochs=1).select("row.*")
+    return mix_sources(docs, tokens, mix_levels(), MIX_WEIGHTS, share=None).select("row.*")
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ split among a node's children by weight. A child that has less text than its sha
 rest to its siblings, and only what a whole subtree cannot use goes up to the siblings of its
 parent. Each leaf then reads its documents in a seeded order, epoch after epoch, until its
 budget is met: whole epochs first, then a prefix of the next, in whole documents.
+
+The budget is a share of all tokens, or just so large that no document is left out: scarce
+leaves are then repeated to reach their weights, and no plentiful one is cut to them.
 """
 
 from __future__ import annotations
@@ -15,6 +18,34 @@ from pyspark.sql import functions as F
 from kyujin.llm.links import saved, small_side
 
 
+def _weight(path_levels: list[str], weights: dict[tuple[str, ...], float]) -> Column:
+    """The weight of the nodes named by these levels; 1 for those that ``weights`` doesn't name."""
+    weight = F.lit(1.0)
+    for path, w in weights.items():
+        if len(path) == len(path_levels):
+            same = F.lit(True)
+            for level, name in zip(path_levels, path, strict=True):
+                same &= F.col(level).eqNullSafe(name)
+            weight = F.when(same, F.lit(float(w))).otherwise(weight)
+    return weight
+
+
+def whole_budget(leaves: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], max_epochs: int) -> float:
+    """The fewest tokens with which ``share_budget`` gives every leaf (levels, supply) its whole supply.
+
+    Nodes that weigh 0 don't count, as no budget reaches them.
+    """
+    nodes = leaves.select(*levels, F.col("supply").alias("need"), (F.col("supply") * F.lit(float(max_epochs))).alias("capacity"))
+    for depth in range(len(levels), 0, -1):
+        above = levels[: depth - 1]
+        nodes = nodes.withColumn("weight", _weight(levels[:depth], weights))
+        # All siblings get the share for a unit of weight that the neediest asks for, or what they can use.
+        unit = F.coalesce(F.max(F.col("need") / F.nullif("weight", F.lit(0.0))).over(Window.partitionBy(*above)), F.lit(0.0))
+        nodes = nodes.withColumn("share", F.least("capacity", F.col("weight") * unit)).groupBy(*above).agg(
+            F.sum("share").alias("need"), F.sum("capacity").alias("capacity"))
+    return nodes.head()["need"] or 0.0  # one row
+
+
 def share_budget(leaves: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], budget: Column,
                  max_epochs: int) -> DataFrame:
     """Leaves (levels, supply) with their ``budget`` in tokens.
@@ -29,14 +60,7 @@ def share_budget(leaves: DataFrame, levels: list[str], weights: dict[tuple[str,
     for depth in range(len(levels)):
         above, here = levels[:depth], levels[: depth + 1]
         nodes = tree.groupBy(*here).agg(F.sum("capacity").alias("capacity"), F.first("budget").alias("budget"))
-        weight = F.lit(1.0)
-        for path, w in weights.items():
-            if len(path) == depth + 1:
-                same = F.lit(True)
-                for level, name in zip(here, path, strict=True):
-                    same &= F.col(level).eqNullSafe(name)
-                weight = F.when(same, F.lit(float(w))).otherwise(weight)
-        nodes = nodes.withColumn("weight", weight)
+        nodes = nodes.withColumn("weight", _weight(here, weights))
         # Children that run dry first come first. The share for a unit of weight peaks at the last of them.
         siblings = Window.partitionBy(*above)
         dry = siblings.orderBy((F.col("capacity") / F.nullif("weight", F.lit(0.0))).asc_nulls_last(), *here)
@@ -57,18 +81,19 @@ def _order(seed: int, epoch: Column, *parts: Column) -> Column:
     return F.xxhash64(F.lit(seed), epoch, *parts)
 
 
-def plan_mixture(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], share: float,
+def plan_mixture(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], share: float | None,
                  max_epochs: int, seed: int) -> DataFrame:
     """Per leaf of rows (levels, key, tokens): whole epochs to read, and where the next one's prefix ends.
 
-    The budget is ``share`` of all tokens. The prefix takes each document that starts before
+    The budget is ``share`` of all tokens, or with None that of ``whole_budget``. The prefix takes each document that starts before
     the budget is met. A leaf's order is cut into 4,096 ranges; tokens are summed by range, and
     only the range in which the budget ends is put in order.
     """
     leaves = docs.groupBy(*levels).agg(F.sum("tokens").cast("double").alias("supply"))
-    plan = saved(share_budget(leaves, levels, weights, F.col("supply") * share, max_epochs).select(
+    budget = F.lit(whole_budget(leaves, levels, weights, max_epochs)) if share is None else F.col("supply") * share
+    plan = saved(share_budget(leaves, levels, weights, budget, max_epochs).select(
         *[F.col(c).alias(f"leaf_{c}") for c in levels], F.floor(F.col("budget") / F.col("supply") + 1e-9).cast("int").alias("epochs"),
-        "supply", "budget").withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("supply"))))
+        "supply", "budget").withColumn("rest", F.round(F.greatest(F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("supply")), 3)))
     keys = [F.col(f"leaf_{c}") for c in levels]
     rows = docs.join(small_side(plan), _same_leaf(levels)).select(
         *keys, "rest", "tokens", _order(seed, F.col("epochs"), F.col("key")).alias("place"))
@@ -100,10 +125,12 @@ def _same_leaf(levels: list[str]) -> Column:
 
 
 def mix_sources(docs: DataFrame, tokens: Column, levels: dict[str, Column], weights: dict[tuple[str, ...], float],
-                share: float = 1.0, max_epochs: int = 4, seed: int = 7, id_col: str = "doc_id",
+                share: float | None = 1.0, max_epochs: int = 4, seed: int = 7, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """(row, level columns, epoch) for each time that a document is read; ``row`` holds the input's columns.
 
+    The budget is ``share`` of all tokens. With None it is as large as it takes to read every
+    document at least once, except those of nodes that weigh 0; ``max_epochs`` still holds.
     Documents with the same id and text go together. A leaf without tokens is left out, and an
     empty table gives no rows.
     """
