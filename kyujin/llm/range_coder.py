@@ -45,7 +45,7 @@ class _Contexts:
         ids = np.stack([self.after[k, self.rows[:n], self.slots[k]] for k in (0, 1)])
         tries, hits = self.tries[:, :n], self.hits[:, :n]
         odds = np.minimum((2 * hits + 1) / (2 * (tries - hits) + 1), 64.0)  # one division of whole numbers: the same everywhere
-        share = (odds * base).astype(np.int64) * (ids >= 0)
+        share = np.maximum((odds * base).astype(np.int64), 1) * (ids >= 0)  # without a share, an id couldn't be written
         self.known = ids
         return ids[1], ids[0], np.stack([share[1], share[1] + share[0]])
 
