@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kyujin.llm.curve_search import search
+from kyujin.llm.licenses import index_licenses
 from kyujin.llm.mixture import mix_sources
 from kyujin.llm.packing import pack_documents
 from kyujin.llm.secrets import find_secrets
@@ -15,6 +16,7 @@ from kyujin.llm.tokens import ship_tokenizer, token_count
 from kyujin.llm.toxicity import ToxicityModel, fit_toxicity
 from kyujin.llm.url_filter import judge_urls
 from kyujin.llm.vector_groups import group_vectors
+from kyujin.llm.whitening import complete, fit_whitening
 from kyujin.session import work_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -96,3 +98,40 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     return pack_documents(_table(spark, folder, "documents"), ship_tokenizer(spark, WORD_TOKENIZER), 1)
+
+
+#: Notices that are counted by themselves, beside all other signs of a licence.
+BASE_NOTICES = ["under the mit license", "apache license version 2", "cc by nc"]
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names or quotes, and how surely: 1 for a notice, less for an edited licence text."""
+    docs = _table(spark, folder, "documents")
+    found = docs.select("doc_id", index_licenses(docs).scan(F.col("text")).alias("found")).select(
+        "doc_id", "found.*", F.filter("found.places", lambda p: p["notice"].isin(BASE_NOTICES)).alias("base"))
+    labels = {c: F.array_join(F.array_sort(F.array_distinct(of["label"])), ",") for c, of in (("base_labels", F.col("base")), ("labels", F.col("places")))}
+    return found.select("doc_id", "n_words", F.size("base").cast("bigint").alias("n_base"), F.array_min("base.start").alias("first_word"),
+                        F.array_max("base.start").alias("last_word"), *[c.alias(name) for name, c in labels.items()],
+                        F.coalesce(F.array_max("places.score"), F.lit(0.0)).alias("score"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector on the 32 axes that tell most, in units of the standard deviation on each.
+
+    Entries are first put on a grid of 1/64. ``deviation`` is n^2 times a vector's squared
+    distance from the mean, an exact number that fails loudly where 64 bits can't hold it.
+    """
+    known = F.when(complete(F.col("embedding")), F.col("embedding"))
+    grid = F.transform(known, lambda c: (F.floor(c.cast("double") * 64) + 1_000_000).cast("bigint"))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", grid.alias("x"))
+    fitted = fit_whitening(vectors, "x", 32)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    model, error = fitted
+    n, sums = F.lit(model.n).cast("bigint"), F.array(*[F.lit(s).cast("bigint") for s in model.sums.tolist()])
+    squares = F.zip_with("x", sums, lambda x, s: (n * x - s) * (n * x - s))
+    whitened = vectors.filter(model.fits(F.col("x"))).select(
+        "vec_id", F.aggregate(squares, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("deviation"), model.apply(F.col("x"), spark).alias("on_axes"))
+    explained = F.array(*[F.lit(v) for v in (model.variances / model.total).tolist()])
+    return whitened.select("vec_id", "deviation", F.posexplode("on_axes").alias("k", "whitened")).select(
+        "vec_id", (F.col("k") + 1).alias("component"), n.alias("n"), "deviation", "whitened", explained[F.col("k")].alias("explained"), F.lit(error).alias("identity_error"))
