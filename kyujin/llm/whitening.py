@@ -121,7 +121,8 @@ class Whitening:
             mask = pa.array(np.append(np.asarray(column.is_null()), False))
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32(), mask=np.asarray(mask)), pa.array(made.ravel()))
 
-        return whiten(F.when(self.fits(vector), vector))
+        # It is pure; but else the optimizer would also run it in filters that it derives from what is made of its result.
+        return whiten.asNondeterministic()(F.when(self.fits(vector), vector))
 
 
 def centred(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
