@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_copies(df: DataFrame, key: str = "posting_id",
+def latest_copies(df: DataFrame, key: str | tuple[str, ...] = "posting_id",
                   order: tuple[str, ...] = ("fetched_at", "batch_id")) -> DataFrame:
     """Keep, per key, the row with the greatest ``order`` tuple (latest fetch, then later batch).
 
@@ -15,10 +15,10 @@ def latest_copies(df: DataFrame, key: str = "posting_id",
     a key with many copies is reduced before the shuffle instead of landing whole in one task.
     Idempotent, and independent of input order and partitioning.
     """
-    rest = [c for c in df.columns if c != key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest]).alias("_row")
-    out = df.groupBy(key).agg(F.max(packed).alias("_row"))
-    return out.select(key, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c != key]).select(*df.columns)
+    keys = [key] if isinstance(key, str) else list(key)
+    packed = F.struct(*order, *[c for c in df.columns if c not in keys and c not in order]).alias("_row")
+    out = df.groupBy(*keys).agg(F.max(packed).alias("_row"))
+    return out.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def is_not_older(new_fetched, new_batch, old_fetched, old_batch):

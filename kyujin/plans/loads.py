@@ -20,8 +20,7 @@ def load_postings(spark: SparkSession, root: str, table_root: str, runs: int = 4
     """Load the landed batches in ascending batch order into a table keyed by posting_id."""
     postings = read_table(spark, root, "postings").select(*POSTING_COLUMNS)
     groups = loads.split_runs(loads.batch_ids(postings), runs)
-    table = loads.load_runs(spark, postings, table_root, groups, stop_after=stop_after)
-    return table.read(loads.ROWS).select(*POSTING_COLUMNS)
+    return loads.load_runs(spark, postings, table_root, groups, stop_after=stop_after).select(*POSTING_COLUMNS)
 
 
 _TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in POSTING_COLUMNS
@@ -61,8 +60,7 @@ def refresh_canonical(spark: SparkSession, root: str, table_root: str, runs: int
     postings = read_table(spark, root, "postings").select(*POSTING_COLUMNS)
     groups = loads.split_runs(loads.batch_ids(postings), runs)
     transform = standardized_state(taxonomy(spark, root), skill_aliases(spark, root))
-    table = loads.load_runs(spark, postings, table_root, groups, transform, stop_after, rejects_of_state)
-    return table.read(loads.ROWS)
+    return loads.load_runs(spark, postings, table_root, groups, transform, stop_after, rejects_of_state)
 
 
 def canonical_of_state(state: DataFrame) -> DataFrame:

@@ -1,26 +1,28 @@
 """Structured Streaming jobs over landed adverts and site feeds.
 
-Every job is restartable from its checkpoint folder. Sinks are idempotent: each micro-batch
-is merged into a ``SnapshotTable`` by key, so that replaying one after a failure changes
-nothing and a query with a new checkpoint can go on with the same table, or written to a file
-sink whose commit log gives exactly-once output.
+Every job is restartable from its checkpoint folder. Micro-batches only add files to a table,
+and what is read from it doesn't change when one is added twice, as happens after a failure.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kyujin.functions.dates import utc_date
 from kyujin.functions.text import nfkc
-from kyujin.operators import loads
 from kyujin.operators import standardize as std
 from kyujin.operators.current import is_not_older, latest_copies
 from kyujin.operators.lookups import skills_in_text
+from kyujin.session import ensure_checkpoint_dir
 from kyujin.sources import feeds
+from kyujin.sources.batches import read_if_written
 from kyujin.sources.raw_zone import POSTINGS_SCHEMA
-from kyujin.sources.snapshots import SnapshotTable
+
+COPIES, SKILLS, CHANGES, DAYS = "copies", "skills", "skill_changes", "days"
 
 
 def read_postings_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -40,26 +42,18 @@ def _run(query_writer, checkpoint: str) -> StreamingQuery:
 # ---------------------------------------------------------------- latest copies
 
 
-def upsert_latest(table_root: str):
-    """A foreachBatch sink keeping each advert's latest-fetched copy in a snapshot table."""
-    def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        table = SnapshotTable(spark, table_root)
-        merged = loads.merge_latest(table.read(loads.ROWS), latest_copies(batch))
-        table.commit({loads.ROWS: merged})
-    return apply
+def ingest_latest_copies(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+    """Run the stream to the end of the available input; return the latest-fetched copy per posting_id."""
 
+    def append(batch: DataFrame, epoch: int) -> None:
+        latest_copies(batch).write.mode("append").parquet(f"{table_root}/{COPIES}")
 
-def ingest_latest_copies(stream: DataFrame, table_root: str, checkpoint: str) -> SnapshotTable:
-    """Run the stream to the end of the available input, keeping the latest copy per posting_id."""
-    _run(stream.writeStream.foreachBatch(upsert_latest(table_root)), checkpoint)
-    return SnapshotTable(stream.sparkSession, table_root)
+    _run(stream.writeStream.foreachBatch(append), checkpoint)
+    return latest_copies(stream.sparkSession.read.schema(stream.schema).parquet(f"{table_root}/{COPIES}"))
 
 
 # ---------------------------------------------------------------- running skill counts
 
-COUNTS = "skill_counts"
-
 
 def with_skills(adverts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Adverts with their canonical skills (title, requirements and preferred text)."""
@@ -68,78 +62,69 @@ def with_skills(adverts: DataFrame, aliases: DataFrame) -> DataFrame:
     return skills_in_text(df, "_skill_text", aliases).select("posting_id", "fetched_at", "batch_id", "skills")
 
 
-def upsert_skill_counts(table_root: str, aliases: DataFrame):
-    """foreachBatch sink: replace older copies and correct the per-skill counts by the difference."""
-    def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        table = SnapshotTable(spark, table_root)
-        incoming = with_skills(latest_copies(batch), aliases)
-        stored = table.read(loads.ROWS)
-        counts = table.read(COUNTS)
-        if stored is None:
-            winners = incoming.withColumn("_old", F.lit(None).cast("array<string>"))
-            kept = None
-        else:
-            old = stored.select("posting_id", F.col("fetched_at").alias("_of"), F.col("batch_id").alias("_ob"),
-                                F.col("skills").alias("_old"))
-            j = incoming.join(old, "posting_id", "left")
-            newer = F.col("_of").isNull() | is_not_older(F.col("fetched_at"), F.col("batch_id"), F.col("_of"), F.col("_ob"))
-            winners = j.filter(newer).drop("_of", "_ob")
-            kept = stored.join(winners.select("posting_id"), "posting_id", "left_anti")
-        deltas = (winners.select(F.explode("skills").alias("skill"), F.lit(1).alias("d"))
-                  .unionByName(winners.select(F.explode("_old").alias("skill"), F.lit(-1).alias("d")))
-                  .groupBy("skill").agg(F.sum("d").alias("d")))
-        base = counts if counts is not None else spark.createDataFrame([], "skill string, postings bigint")
-        new_counts = (base.join(deltas, "skill", "full")
-                      .select("skill", (F.coalesce("postings", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint")
-                              .alias("postings")).filter(F.col("postings") > 0))
-        rows = winners.drop("_old")
-        rows = rows if kept is None else kept.unionByName(rows)
-        table.commit({loads.ROWS: rows, COUNTS: new_counts})
-    return apply
-
-
-def running_skill_counts(stream: DataFrame, aliases: DataFrame, table_root: str, checkpoint: str) -> SnapshotTable:
-    """Keep per-skill counts of current adverts, corrected when a newer copy changes its skills."""
-    _run(stream.writeStream.foreachBatch(upsert_skill_counts(table_root, aliases)), checkpoint)
-    return SnapshotTable(stream.sparkSession, table_root)
-
+def skill_changes(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """(skill, change) of the counts when incoming adverts replace the stored ones that are not newer."""
+    if stored is None:
+        newer = incoming.withColumn("old", F.array().cast("array<string>"))
+    else:
+        old = stored.select("posting_id", F.col("fetched_at").alias("of"), F.col("batch_id").alias("ob"), F.col("skills").alias("old"))
+        newer = incoming.join(old, "posting_id", "left").filter(
+            F.col("of").isNull() | is_not_older(F.col("fetched_at"), F.col("batch_id"), F.col("of"), F.col("ob")))
+    return newer.select(F.explode("skills").alias("skill"), F.lit(1).alias("change")).unionByName(
+        newer.select(F.explode("old").alias("skill"), F.lit(-1).alias("change"))).groupBy("skill").agg(F.sum("change").alias("change"))
 
-# ---------------------------------------------------------------- daily counts by fetch time
 
+def running_skill_counts(stream: DataFrame, aliases: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+    """(skill, postings) over current adverts, corrected when a newer copy changes an advert's skills.
 
-def upsert_window_rows(table_root: str):
-    """foreachBatch sink for update-mode window rows keyed by (site, day, posting_id)."""
-    keys = ["source_platform", "day", "posting_id"]
+    Each micro-batch writes how it changes the counts, and then its adverts' skills. One that is
+    run again leaves out what it wrote before, so it writes the same changes, which count once.
+    """
+    spark = stream.sparkSession
+    sitting = "s-" + hashlib.md5(checkpoint.encode()).hexdigest()
+    ensure_checkpoint_dir(spark)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        table = SnapshotTable(spark, table_root)
-        stored = table.read(loads.ROWS)
-        rows = batch if stored is None else stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        table.commit({loads.ROWS: rows})
-    return apply
+        own, place = batch.sparkSession, f"sitting={sitting}/epoch={epoch}"
+        incoming = with_skills(latest_copies(batch), aliases).checkpoint()
+        stored = read_if_written(own, f"{table_root}/{SKILLS}")
+        if stored is not None:
+            before = stored.filter((F.col("sitting") != sitting) | (F.col("epoch") < epoch)).drop("sitting", "epoch")
+            stored = latest_copies(before.join(incoming.select("posting_id"), "posting_id", "left_semi"))
+        skill_changes(incoming, stored).write.mode("append").parquet(f"{table_root}/{CHANGES}/{place}")
+        incoming.write.mode("append").parquet(f"{table_root}/{SKILLS}/{place}")
+
+    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+    changes = spark.read.parquet(f"{table_root}/{CHANGES}").dropDuplicates(["sitting", "epoch", "skill"])
+    return changes.groupBy("skill").agg(F.sum("change").alias("postings")).filter("postings > 0")
+
+
+# ---------------------------------------------------------------- daily counts by fetch time
 
 
-def daily_platform_counts(stream: DataFrame, table_root: str, checkpoint: str,
-                          lateness: str = "60 days") -> SnapshotTable:
+def daily_platform_counts(stream: DataFrame, table_root: str, checkpoint: str, lateness: str = "60 days") -> DataFrame:
     """Rows and distinct adverts per site and fetch day (UTC), keeping rows up to ``lateness`` late.
 
-    The stateful window aggregate runs in update mode; its state is dropped once the
-    watermark (latest fetch time minus the allowance) passes a day.
+    The stateful window aggregate runs in update mode; its state is dropped once the watermark
+    (latest fetch time minus the allowance) passes a day. Counts only grow, so of what the
+    micro-batches wrote the largest holds. Rows that come later than allowed can't be counted
+    any more: the job then fails, so that it can be run anew with a larger allowance.
     """
-    agg = (stream.withWatermark("fetched_at", lateness)
-           .groupBy(F.window("fetched_at", "1 day"), "source_platform", "posting_id")
-           .agg(F.count("*").alias("rows"))
-           .select("source_platform", utc_date(F.col("window.start")).alias("day"), "posting_id", "rows"))
-    _run(agg.writeStream.outputMode("update").foreachBatch(upsert_window_rows(table_root)), checkpoint)
-    return SnapshotTable(stream.sparkSession, table_root)
-
-
-def daily_counts_of(table: SnapshotTable) -> DataFrame:
-    rows = table.read(loads.ROWS)
-    return rows.groupBy("source_platform", "day").agg(F.sum("rows").cast("bigint").alias("rows"),
-                                                      F.count("*").alias("adverts"))
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("append").parquet(f"{table_root}/{DAYS}")
+
+    counted = (stream.withWatermark("fetched_at", lateness)
+               .groupBy(F.window("fetched_at", "1 day"), "source_platform", "posting_id")
+               .agg(F.count("*").alias("rows"))
+               .select("source_platform", utc_date(F.col("window.start")).alias("day"), "posting_id", "rows"))
+    done = _run(counted.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    dropped = sum(s["numRowsDroppedByWatermark"] for p in done.recentProgress for s in p["stateOperators"])
+    if dropped:
+        raise RuntimeError(f"{dropped} advert groups were fetched over {lateness} before they landed and are not counted")
+    days = stream.sparkSession.read.schema(counted.schema).parquet(f"{table_root}/{DAYS}")
+    return days.groupBy("source_platform", "day", "posting_id").agg(F.max("rows").alias("rows")).groupBy("source_platform", "day").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.count("*").alias("adverts"))
 
 
 # ---------------------------------------------------------------- feed validation

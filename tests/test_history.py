@@ -13,7 +13,7 @@ from kyujin.operators import history, loads
 from kyujin.plans import history as plans
 from kyujin.plans.loads import refresh_canonical, rejects_of_state
 from kyujin.session import work_path
-from kyujin.sources.snapshots import SnapshotTable
+from kyujin.sources.batches import read_batches
 from tests.compare import check_against_sql
 
 
@@ -77,5 +77,5 @@ def test_merged_table_and_quarantine_are_written(spark, small):
 def test_rejects_of_the_last_run_lie_beside_the_table(spark, odd):
     root = work_path(spark, "test-refresh")
     state = refresh_canonical(spark, odd, root, runs=1)
-    kept = SnapshotTable(spark, root).read(loads.QUARANTINE)
+    kept = read_batches(spark, root, loads.QUARANTINE)
     assert sorted(r.posting_id or "" for r in kept.collect()) == sorted(r.posting_id or "" for r in rejects_of_state(state).collect())

@@ -49,7 +49,7 @@ def test_raw_zone_write_replaces_and_round_trips(spark, small):
     assert bag(back) == bag(postings)
     doda = spark.read.parquet(f"{run}/source_platform=doda")
     assert doda.count() == postings.filter("source_platform = 'doda'").count()
-    # The per-site reader sees the last published run too.
+    # The reader of mixed schemas sees the last published run too.
     assert bag(raw_zone.read_raw_zone(spark, path)[0]) == bag(postings)
 
 
@@ -81,8 +81,8 @@ def test_load_is_idempotent_across_stops_and_reloads(spark, small):
     postings = read_table(spark, small, "postings").select(*POSTINGS_SCHEMA.fieldNames())
     ids = loads.batch_ids(postings)
     # Reloading early batches after later ones never rolls back a newer copy.
-    table = loads.load_runs(spark, postings, root, [ids[:5]])
-    assert bag(table.read(loads.ROWS).select(*POSTINGS_SCHEMA.fieldNames())) == want
+    table = loads.load_runs(spark, postings, root, [ids[:5]], reload=True)
+    assert bag(table.select(*POSTINGS_SCHEMA.fieldNames())) == want
 
 
 def test_incremental_refresh_equals_full_standardisation(spark, small):
@@ -112,9 +112,9 @@ def test_stream_ingest_and_skill_counts_restart(spark, small):
     t = jobs.ingest_latest_copies(jobs.read_postings_stream(spark, f"{base}/landing"), f"{base}/t", f"{base}/c")
     s = jobs.running_skill_counts(jobs.read_postings_stream(spark, f"{base}/landing", 2), aliases, f"{base}/s", f"{base}/sc")
     want = std_plans.current_postings(spark, small).select(*POSTINGS_SCHEMA.fieldNames())
-    assert bag(t.read(loads.ROWS).select(*POSTINGS_SCHEMA.fieldNames())) == bag(want)
+    assert bag(t.select(*POSTINGS_SCHEMA.fieldNames())) == bag(want)
     demand = std_plans.extract_skills(spark, small).select(F.explode("skills").alias("skill")).groupBy("skill").count()
-    assert bag(s.read(jobs.COUNTS)) == bag(demand.select("skill", F.col("count").alias("postings")))
+    assert bag(s) == bag(demand.select("skill", F.col("count").alias("postings")))
 
 
 def test_skill_counts_correct_when_a_newer_copy_drops_a_skill(spark, tmp_path):
@@ -132,7 +132,7 @@ def test_skill_counts_correct_when_a_newer_copy_drops_a_skill(spark, tmp_path):
     aliases = spark.createDataFrame([("Python", "python"), ("Go", "go")], "alias string, skill string")
     root = work_path(spark, "skill-correction")
     s = jobs.running_skill_counts(jobs.read_postings_stream(spark, landing), aliases, root, os.path.join(root, "ck"))
-    assert bag(s.read(jobs.COUNTS)) == [("go", 1)]
+    assert bag(s) == [("go", 1)]
 
 
 def test_daily_counts_keep_late_rows(spark, small):
@@ -143,7 +143,7 @@ def test_daily_counts_keep_late_rows(spark, small):
     t = jobs.daily_platform_counts(jobs.read_postings_stream(spark, f"{base}/landing"), f"{base}/t", f"{base}/c")
     want = postings.groupBy("source_platform", F.to_date("fetched_at").alias("day")).agg(
         F.count("*").alias("rows"), F.countDistinct("posting_id").alias("adverts"))
-    assert bag(jobs.daily_counts_of(t)) == bag(want)
+    assert bag(t) == bag(want)
 
 
 def test_publish_standardized_writes_all_outputs(spark, small):

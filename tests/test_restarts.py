@@ -6,17 +6,17 @@ All adverts here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from kyujin.functions.dates import utc_date
+from kyujin.operators import loads
 from kyujin.operators.resolve import firm_positions
 from kyujin.session import work_path
 from kyujin.sources.feeds import map_feed_records
 from kyujin.sources.raw_zone import POSTINGS_SCHEMA, read_raw_zone
-from kyujin.sources.snapshots import SnapshotTable
 from kyujin.streaming import jobs
 
 
@@ -26,22 +26,30 @@ def adverts(spark, ids, site="doda", hour=1, **more):
     return spark.createDataFrame([tuple(r.get(c) for c in POSTINGS_SCHEMA.fieldNames()) for r in rows], POSTINGS_SCHEMA)
 
 
-def test_what_a_stopped_commit_leaves_is_not_in_the_way(spark):
-    table = SnapshotTable(spark, work_path(spark, "test-commit"))
-    table.commit({"rows": spark.range(1)})
-    spark.range(5).write.parquet(f"{table.root}/snapshots/half-written/rows")
-    spark.range(5).write.parquet(f"{table.root}/drafts/half-written")
-    spark.range(5).write.parquet(f"{table.root}/commits/v=2/_temporary/0")
-    assert table.read("rows").count() == 1
-    assert table.commit({"rows": spark.range(2)}) == 2 and table.read("rows").count() == 2
+def test_a_run_without_a_log_entry_does_not_count(spark):
+    root = work_path(spark, "test-load")
+    rows = adverts(spark, ["a", "b"])
+    loads.load_runs(spark, rows, root, [[1]])
+    adverts(spark, ["c"]).withColumn("batch_id", F.lit(2).cast("bigint")).write.parquet(f"{root}/rows/run=99-stopped")
+    assert {r.posting_id for r in loads.keyed_table(spark, root).collect()} == {"a", "b"}
 
 
-def test_a_version_is_published_once(spark):
-    table = SnapshotTable(spark, work_path(spark, "test-commit"))
-    table.commit({"rows": spark.range(1)})
-    with pytest.raises(Py4JJavaError, match="FileAlreadyExists"):
-        table._publish(1, "another writer's folder")
-    assert table.read("rows").count() == 1
+def test_a_load_leaves_the_files_of_other_batches_untouched(spark):
+    root = work_path(spark, "test-load")
+    source = adverts(spark, ["a", "b"]).unionByName(adverts(spark, ["c"], hour=2).withColumn("batch_id", F.lit(2).cast("bigint")))
+    loads.load_runs(spark, source, root, [[1]])
+    before = {str(p): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+    loads.load_runs(spark, source, root, [[1], [2]])
+    after = {str(p): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+    new = spark.read.parquet(*[p for p in after.keys() - before.keys() if "/rows/" in p])
+    assert before.items() <= after.items() and {r.batch_id for r in new.collect()} == {2}
+
+
+def test_a_reloaded_batch_replaces_itself(spark):
+    root = work_path(spark, "test-load")
+    loads.load_runs(spark, adverts(spark, ["a", "b"]), root, [[1]])
+    table = loads.load_runs(spark, adverts(spark, ["a"], salary_min=7), root, [[1]], reload=True)
+    assert [(r.posting_id, r.salary_min) for r in table.collect()] == [("a", 7)]
 
 
 def test_a_new_checkpoint_on_an_old_table_loses_nothing(spark):
@@ -49,7 +57,7 @@ def test_a_new_checkpoint_on_an_old_table_loses_nothing(spark):
     for k, ids in enumerate((["a", "b"], ["c", "d"])):
         adverts(spark, ids).write.parquet(f"{base}/landing{k}")
         table = jobs.ingest_latest_copies(jobs.read_postings_stream(spark, f"{base}/landing{k}"), f"{base}/table", f"{base}/checkpoint{k}")
-    assert {r.posting_id for r in table.read("rows").collect()} == {"a", "b", "c", "d"}
+    assert {r.posting_id for r in table.collect()} == {"a", "b", "c", "d"}
 
 
 def test_running_counts_with_many_aliases(spark):
@@ -57,7 +65,7 @@ def test_running_counts_with_many_aliases(spark):
     adverts(spark, ["a", "b"], raw_title="skill7 engineer").write.parquet(f"{base}/landing")
     aliases = spark.createDataFrame([(f"skill{i}", f"skill{i}") for i in range(2001)], "alias string, skill string")
     table = jobs.running_skill_counts(jobs.read_postings_stream(spark, f"{base}/landing"), aliases, f"{base}/table", f"{base}/checkpoint")
-    assert {r.skill: r.postings for r in table.read(jobs.COUNTS).collect()} == {"skill7": 2}
+    assert {r.skill: r.postings for r in table.collect()} == {"skill7": 2}
 
 
 def test_every_site_folder_is_read(spark):
@@ -71,6 +79,26 @@ def test_every_site_folder_is_read(spark):
         ("a", "doda", 5), ("b", "doda", 5), ("c", "brand_new", 5), ("d", "brand_new", 5)}
 
 
+def test_files_of_one_schema_share_a_scan_and_all_drift_is_reported(spark):
+    zone = work_path(spark, "test-zone")
+    for k in range(6):
+        rows = adverts(spark, [f"a{k}"], "doda", salary_min=5, source_url="u").drop("source_platform").coalesce(1)
+        rows = rows.drop("source_url") if k == 5 else rows.withColumn("salary_min", F.col("salary_min").cast("double")) if k == 4 else rows
+        rows.write.mode("append").parquet(f"{zone}/source_platform={'doda' if k % 2 else 'geekly'}")
+    rows, drift = read_raw_zone(spark, zone)
+    assert drift == [("doda", "source_url", "missing", "string"), ("geekly", "salary_min", "double", "bigint")]
+    assert {(r.posting_id, r.source_platform, r.salary_min, r.source_url) for r in rows.collect()} == {
+        (f"a{k}", "doda" if k % 2 else "geekly", 5, None if k == 5 else "u") for k in range(6)}
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 3
+
+
+def test_a_fraction_of_a_salary_is_never_lost_silently(spark):
+    zone = work_path(spark, "test-zone")
+    adverts(spark, ["a"]).drop("source_platform").withColumn("salary_min", F.lit(600.5)).write.parquet(f"{zone}/doda")
+    with pytest.raises(Exception, match="salary_min holds a fraction: 600.5"):
+        read_raw_zone(spark, zone)[0].collect()
+
+
 def test_long_yen_figures_are_kept(spark):
     at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     texts = {"9000000000000000000": 9 * 10**18, "00000000000000000000042": 42, "99999999999999999999": None, "4.5": None}
