@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from kyujin import rules
 from kyujin.functions.ids import embedded_origin_id
-from kyujin.functions.text import WHITE_SPACE, char_bigrams, company_key, contains_any, nfkc, tidy, title_core
-from kyujin.operators import resolve
+from kyujin.functions.text import WHITE_SPACE, char_bigrams, company_key, contains_any, nfkc, title_core
+from kyujin.operators import positions, resolve
 from kyujin.operators import standardize as std
+from kyujin.operators.loads import batch_ids, split_runs
 from kyujin.operators.lookups import map_titles
 from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, materialize, taxonomy
 from kyujin.plans.standardize import enriched_postings
+from kyujin.session import ensure_checkpoint_dir, work_path
 from kyujin.sources.tables import read_table
 
 LINK_COLUMNS = ["source_platform", "source_posting_id"]
@@ -128,12 +130,17 @@ def match_pairs(spark: SparkSession, root: str) -> DataFrame:
     return resolve.scored_candidate_pairs(features)
 
 
+def position_traits(enriched: DataFrame, *more: str) -> DataFrame:
+    """What tells the positions of one company apart, null where it isn't known, beside ``more`` columns."""
+    tier = F.when(~F.col("tier").isin(*rules.TIER_EXCEPTIONS), F.col("tier"))
+    return enriched.select("posting_id", "company_key", F.col("canonical_title").alias("title"), title_core("title_n").alias("title_core"),
+                           tier.alias("tier"), "location", "salary_min", "salary_max", *more)
+
+
 def resolved_adverts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(enriched adverts, (posting_id, position_id, size)) from origin links and firm agreement."""
     enriched = materialize(enriched_postings(spark, root).select(*POSITION_INPUT))
-    tier = F.when(~F.col("tier").isin(*rules.TIER_EXCEPTIONS), F.col("tier"))
-    adverts = enriched.select("posting_id", "company_key", F.col("canonical_title").alias("title"), title_core("title_n").alias("title_core"),
-                              tier.alias("tier"), "location", "salary_min", "salary_max")
+    adverts = position_traits(enriched)
     links = resolve.link_by_origin_id(enriched.select("posting_id", "source_platform", "source_posting_id"))
     return enriched, materialize(resolve.firm_positions(adverts, links))
 
@@ -153,6 +160,33 @@ def assign_position_ids(spark: SparkSession, root: str) -> DataFrame:
     return resolved_adverts(spark, root)[1]
 
 
+def refresh_positions(spark: SparkSession, root: str, table_root: str, runs: int = 3, stop_after: int | None = None) -> DataFrame:
+    """Place the landed batches into the positions stored under ``table_root``, in ``runs`` runs; return all positions.
+
+    Batches that were placed before are skipped. ``stop_after`` ends the job after so many runs, as a stop would.
+    """
+    landed = read_table(spark, root, "postings").select(*std.RAW_COLUMNS)
+    titles = taxonomy(spark, root)
+
+    def traits(copies: DataFrame) -> DataFrame:
+        return position_traits(std.enrich(copies, titles), "source_platform", "source_posting_id", "fetched_at", "batch_id")
+
+    placed = 0
+    for ids in split_runs(batch_ids(landed), runs):
+        placed += positions.place_batches(spark, landed, table_root, ids, traits)
+        if placed == stop_after:
+            break
+    return positions.stored_positions(spark, table_root)
+
+
+def incremental_position_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Each advert's position after three daily runs, each of which placed only what had landed since.
+
+    Unlike the ids of ``assign_position_ids``, these stay the same from run to run.
+    """
+    return refresh_positions(spark, root, work_path(spark, "positions"))
+
+
 def evaluate_resolved_positions(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise precision, recall and F1 of the rule-based positions against the answer key."""
     _, pos = resolved_adverts(spark, root)
@@ -262,7 +296,6 @@ def learned_match_model(spark: SparkSession, root: str, out: str | None = None)
     and of the baseline rule) under ``out``.
     """
     from kyujin.operators import learn
-    from kyujin.session import ensure_checkpoint_dir, work_path
 
     out = out or work_path(spark, "match-model")
     ensure_checkpoint_dir(spark)
