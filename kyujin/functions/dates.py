@@ -33,9 +33,9 @@ def parse_posted_date(text: Column) -> Column:
 
 
 def local_date_of_offset_timestamp(text: Column) -> Column:
-    """Local calendar date of an ISO timestamp with an offset, such as 2026-05-01T09:00:00+09:00."""
+    """Local calendar date of an ISO timestamp with an offset, such as 2026-05-01T09:00:00+09:00; null for other text."""
     return F.when(
-        text.rlike(r"^\d{4}-\d{2}-\d{2}T"),
+        text.rlike(r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"),
         F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
     )
 

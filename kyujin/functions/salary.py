@@ -69,7 +69,7 @@ def _scheme_rule(s: Column) -> Column:
     """Tag of the first scheme rule matching s: 'none' (stated unknown), a scheme, or null (no rule)."""
     return (
         F.when(F.contains(s, F.lit("不明")) | F.contains(s, F.lit("記載なし")), F.lit("none"))
-        .when(F.contains(s, F.lit("年俸制")), F.lit("年俸制"))
+        .when(s.rlike("年俸(?!表記なし)"), F.lit("年俸制"))
         .when(F.contains(s, F.lit("月給")) & F.contains(s, F.lit("賞与"))
               & ~F.contains(s, F.lit("賞与なし")), F.lit("月給+賞与制"))
         .when(F.contains(s, F.lit("月給")), F.lit("月給制"))

@@ -7,7 +7,6 @@ rows are ever collected into one task; only its distinct values are ordered.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,14 +64,8 @@ def market_salary_summary(df: DataFrame) -> DataFrame:
     level = 3 - F.expr("bit_count(_gid)")
     stats = stats.withColumn("level", level.cast("int"))
     vals = df.filter(F.col("salary_min").isNotNull()).select(*SUMMARY_KEYS, "salary_min")
-    view = f"_salary_values_{uuid.uuid4().hex}"
-    vals.createOrReplaceTempView(view)
-    hist = df.sparkSession.sql(f"""
-        SELECT job_family_group, tier, location, salary_min, count(*) AS c, grouping_id() AS _gid
-        FROM {view}
-        GROUP BY GROUPING SETS ((job_family_group, tier, location, salary_min),
-                                (job_family_group, tier, salary_min), (job_family_group, salary_min), (salary_min))
-    """)
+    levels = [[*SUMMARY_KEYS[:k], "salary_min"] for k in (3, 2, 1, 0)]
+    hist = vals.groupingSets(levels, *SUMMARY_KEYS, "salary_min").agg(F.count("*").alias("c"), F.grouping_id().alias("_gid"))
     g = ["_gid", *SUMMARY_KEYS]
     w = Window.partitionBy(*g).orderBy("salary_min").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_cum", F.sum("c").over(w)).withColumn("_n", F.sum("c").over(Window.partitionBy(*g)))

@@ -25,9 +25,7 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.withColumn("_part", F.shiftright("_mid", 33)).persist()
-    # Written once from the cached rows; later reads use the checkpoint files.
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = sorted_df.withColumn("_part", F.shiftright("_mid", 33)).checkpoint()
     counts = sorted_df.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

@@ -228,4 +228,4 @@ def publish_canonical(spark: SparkSession, root: str) -> DataFrame:
     """
     out = work_path(spark, "standardized")
     publish_standardized(spark, root, out)
-    return spark.read.schema(standardize_postings(spark, root).schema).parquet(f"{out}/canonical").select(*std.CANONICAL_COLUMNS)
+    return spark.read.parquet(f"{out}/canonical").select(*std.CANONICAL_COLUMNS)

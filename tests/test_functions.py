@@ -54,6 +54,7 @@ SALARY_VECTORS = [
     ("4500000", 450, None, None, "stated"),
     ("月給制(手当月3万円)", None, None, "月給制", "missing"),
     ("給与記載なし", None, None, None, "missing"),
+    ("年収500万〜600万円、年俸", 500, 600, "年俸制", "stated"),
 ]
 
 
@@ -141,3 +142,14 @@ def test_weighted_choice_frequencies(spark):
     share = {r.c: r["count"] / 20000 for r in df.groupBy("c").count().collect()}
     for v, w in weights:
         assert abs(share[v] - w / 100) < 0.02
+
+
+@pytest.mark.parametrize("field,scheme", [("年俸", "年俸制"), ("年俸制", "年俸制"), ("年俸表記なし", None), ("月給・年俸表記なし", "月給制"), ("不明", None), (None, None)])
+def test_scheme_field_counts_where_the_text_names_none(spark, field, scheme):
+    assert one(spark, field, lambda v: salary.pay_scheme(F.lit("4500000"), v)) == scheme
+
+
+@pytest.mark.parametrize("text,day", [("2026-05-01T23:30:00+09:00", dt.date(2026, 5, 1)), ("2026-05-01T09:00Z", dt.date(2026, 5, 1)),
+                                      ("2026-05-01T09:00:00", None), ("2026-05-01Tgarbage", None), ("2026-05-01T25:00:00Z", None), ("2026-02-30T09:00:00Z", None)])
+def test_only_whole_timestamps_with_offset_give_a_date(spark, text, day):
+    assert one(spark, text, dates.local_date_of_offset_timestamp) == day

@@ -107,6 +107,14 @@ def test_long_yen_figures_are_kept(spark):
     assert [r.salary_yen for r in got] == list(texts.values())
 
 
+def test_whole_numbers_are_read_however_written(spark):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    values = {"5e6": 5_000_000, "5000000": 5_000_000, "5000000.0": 5_000_000, "0.5": None, '"5e6"': None, '"007"': 7, '"-5"': None, "null": None, "true": None}
+    rows = [(i, 1, "doda", at, f'{{"job_id": "j{i}", "salary_yen": {v}}}') for i, v in enumerate(values)]
+    got = map_feed_records(spark.createDataFrame(rows, jobs.FEED_SCHEMA)).orderBy("record_id").collect()
+    assert [r.salary_yen for r in got] == list(values.values())
+
+
 def test_utc_day_in_any_session(spark):
     rows = adverts(spark, ["a"], hour=20)
     before = spark.conf.get("spark.sql.session.timeZone")
