@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,8 @@ class ChunkIds(dict):
         self._model, self._normalizer = self._tokenizer.model, self._tokenizer.normalizer
         split = self._tokenizer.pre_tokenizer
         alone = [piece for piece, _ in split.pre_tokenize_str(" ab")] if split else []
+        plain = " abcdefghijklmnopqrstuvwxyz"
+        self._plain_stays = not self._normalizer or self._normalizer.normalize_str(plain) == plain
         self._letters = _byte_letters()
         self._space_stays = alone == [self._letters[32] + "ab"]
         self._words_alone = self._space_stays or alone == ["ab"]
@@ -56,32 +58,51 @@ class ChunkIds(dict):
 
     def _ids(self, chunk: str) -> list[int]:
         if self._words_alone and chunk[chunk[0] == " ":].isalpha():  # one piece: the splitting steps can be left out
-            text = self._normalizer.normalize_str(chunk) if self._normalizer else chunk
+            plain = self._plain_stays and chunk.isascii() and chunk.islower() and chunk[0] in " abcdefghijklmnopqrstuvwxyz"
+            text = chunk if plain or not self._normalizer else self._normalizer.normalize_str(chunk)
             word = text[text[0] == " ":]
             if word.isalpha():
                 piece = (text if self._space_stays else word).encode().decode("latin-1").translate(self._letters)
                 return [t.id for t in self._model.tokenize(piece)]
         return self._tokenizer.encode(chunk, add_special_tokens=False).ids
 
+    def _value(self, ids: list[int]) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
     def __missing__(self, chunk: str) -> bytes:
         found = self._older.get(chunk)
         if found is None:
-            found = np.array(self._ids(chunk), "<u4").tobytes()
+            found = self._value(self._ids(chunk))
         self[chunk] = found
         return found
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text as bytes; a null text counts as empty."""
-        if not text:
-            return b""
+    def _values(self, text: str) -> Iterator[bytes]:
+        """What is kept of each chunk of a text, in order."""
         if any(s in text for s in self._special):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return iter([self._value(self._tokenizer.encode(text, add_special_tokens=False).ids)])
         if len(self) > self._limit:
             self._older = dict(self)
             self.clear()
         if len(text) > _LONG_TEXT:  # a list of all chunks of a huge text would outgrow the text
-            return b"".join(self[m[0]] for m in _CHUNK.finditer(text))
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
+            return (self[m[0]] for m in _CHUNK.finditer(text))
+        return map(self.__getitem__, _CHUNK.findall(text))
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a whole text as bytes; a null text counts as empty."""
+        return b"".join(self._values(text)) if text else b""
+
+
+class ChunkCounts(ChunkIds):
+    """Numbers of ids by chunk. They take less room than the ids, so more of them are kept."""
+
+    def __init__(self, definition: str, limit: int = 700_000):
+        super().__init__(definition, limit)
+
+    def _value(self, ids: list[int]) -> int:
+        return len(ids)
+
+    def count(self, text: str | None) -> int:
+        return sum(self._values(text)) if text else 0
 
 
 @lru_cache(maxsize=2)
@@ -90,6 +111,11 @@ def chunk_ids(definition: str) -> ChunkIds:
     return ChunkIds(definition)
 
 
+@lru_cache(maxsize=2)
+def chunk_counts(definition: str) -> ChunkCounts:
+    return ChunkCounts(definition)
+
+
 def ship_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
     """The definition file ``name`` (a few MB) of ``folder``, by default of $TOKENIZER_DIR, for all workers."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
@@ -99,10 +125,10 @@ def ship_tokenizer(spark: SparkSession, name: str, folder: str | None = None) ->
 def token_count(text: Column, definition: Broadcast) -> Column:
     """Number of ids of each whole text (null: 0)."""
 
-    @F.pandas_udf("bigint")
-    def count(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = chunk_ids(definition.value)
+    @F.arrow_udf("bigint")
+    def count(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counts = chunk_counts(definition.value)
         for texts in parts:
-            yield pd.Series([len(encoder.encode(t)) // 4 for t in texts], dtype="int64")
+            yield pa.array(map(counts.count, texts.to_pylist()), pa.int64())
 
     return count(text)
