@@ -123,3 +123,23 @@ def salary_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     return g.select("job_family_group", F.posexplode("_v").alias("_i", "value"), "n").select(
         "job_family_group", F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("_i") + 1).alias("q"),
         "n", F.col("value").cast("int").alias("value"))
+
+
+def skill_salary_premium(df: DataFrame) -> DataFrame:
+    """How much more adverts naming a skill pay than others of their family and tier.
+
+    ``df`` has skills, job_family_group, tier and salary_min. Groups count only where some adverts
+    name the skill and some don't, so a skill common in well-paid tiers gains nothing from that.
+    """
+    group = ["job_family_group", "tier"]
+    paid = df.filter(F.col("salary_min").isNotNull())
+    totals = paid.groupBy(*[F.col(c).alias(f"of_{c}") for c in group]).agg(F.count("*").alias("n"), F.sum("salary_min").alias("pay"))
+    named = paid.select(*group, "salary_min", F.explode(F.array_distinct("skills")).alias("skill")).groupBy("skill", *group).agg(
+        F.count("*").alias("n_with"), F.sum("salary_min").alias("pay_with"))
+    same = F.lit(True)
+    for c in group:
+        same &= F.col(c).eqNullSafe(F.col(f"of_{c}"))
+    both = named.join(totals, same).filter("n > n_with").withColumn("mean_without", (F.col("pay") - F.col("pay_with")) / (F.col("n") - F.col("n_with")))
+    adverts = F.sum("n_with")
+    return both.groupBy("skill").agg(adverts.alias("adverts"), (F.sum("pay_with") / adverts).alias("avg_with"), (
+        F.sum(F.col("mean_without") * F.col("n_with")) / adverts).alias("avg_without")).withColumn("premium", F.col("avg_with") - F.col("avg_without"))

@@ -143,3 +143,8 @@ def build_star_schema(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or work_path(spark, "star")
     write_star_schema(star_schema(materialize(standardize_postings(spark, root))), out)
     return spark.read.parquet(f"{out}/fact_posting")
+
+
+def skill_salary_premium(spark: SparkSession, root: str) -> DataFrame:
+    """How much more adverts naming a skill pay than comparable ones that don't."""
+    return marts.skill_salary_premium(materialize(enriched_postings(spark, root).select("skills", "job_family_group", "tier", "salary_min")))

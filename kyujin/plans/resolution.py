@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from kyujin import rules
 from kyujin.functions.ids import embedded_origin_id
 from kyujin.functions.text import WHITE_SPACE, char_bigrams, company_key, contains_any, nfkc, title_core
-from kyujin.operators import positions, resolve
+from kyujin.operators import positions, resolve, weights
 from kyujin.operators import standardize as std
+from kyujin.operators.certainty import company_pairs, compare_scores
+from kyujin.operators.items import find_reworded
 from kyujin.operators.loads import batch_ids, split_runs
-from kyujin.operators.lookups import map_titles
-from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, materialize, taxonomy
+from kyujin.operators.lookups import map_titles, skills_in_text
+from kyujin.plans.common import CURRENT_POSTINGS_SQL, current_postings, materialize, skill_aliases, taxonomy
 from kyujin.plans.standardize import enriched_postings
 from kyujin.session import ensure_checkpoint_dir, work_path
 from kyujin.sources.tables import read_table
@@ -246,6 +248,44 @@ def estimate_match_weights(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumns({"m": m, "u": u}).select("field", "n_match", "n_nonmatch", "m", "u", weight.alias("weight"))
 
 
+def learn_match_weights(spark: SparkSession, root: str) -> DataFrame:
+    """How much each agreeing field speaks for one position, learned without any label."""
+    tier = F.when(~F.col("tier").isin(*rules.TIER_EXCEPTIONS), F.col("tier"))
+    enriched = std.enrich(current_postings(spark, root, std.RAW_COLUMNS), taxonomy(spark, root))
+    adverts = materialize(enriched.select(*resolve.BLOCK, *WEIGHED_FIELDS).withColumn("tier", tier))
+    within, in_all = (weights.agreement_patterns(adverts, WEIGHED_FIELDS, block) for block in (resolve.BLOCK, weights.SEPARATE))
+    rows = []
+    for field, pairs, m, u in zip(WEIGHED_FIELDS, *weights.fit_weights(within, in_all, len(WEIGHED_FIELDS)), strict=True):
+        rows.append((field, int(pairs), float(m) if pairs else None, float(u) if pairs else None))
+    weight = F.when((F.col("m") > 0) & (F.col("u") > 0), F.log2(F.col("m") / F.col("u")))
+    return spark.createDataFrame(rows, "field string, pairs bigint, m double, u double").withColumn("weight", weight)
+
+
+def find_reworded_items(spark: SparkSession, root: str) -> DataFrame:
+    """Per advert, how many preferred items of its position's fullest advert it has, words differently, or leaves out."""
+    enriched, positions_of = resolved_adverts(spark, root)
+    lists = enriched.select("posting_id", F.array_distinct(F.transform(F.coalesce("preferred", F.array()), lambda x: F.lower(x))).alias("list"))
+    texts = lists.select(F.explode("list").alias("item")).distinct()
+    known = skills_in_text(texts, "item", skill_aliases(spark, root), key="item")
+    items = lists.select("posting_id", F.explode("list").alias("item")).join(known, "item").groupBy("posting_id").agg(
+        F.collect_list(F.struct("item", "skills")).alias("items"))
+    none = F.array().cast(items.schema["items"].dataType)
+    adverts = positions_of.select("posting_id", "position_id").join(items, "posting_id", "left").withColumn("items", F.coalesce("items", none))
+    return find_reworded(materialize(adverts))
+
+
+def compare_matchers(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of a plain rule and of the positions, each with the interval that other companies might have given."""
+    enriched, positions_of = resolved_adverts(spark, root)
+    plain = F.when(F.col("company_key").isNull(), F.col("posting_id")).otherwise(F.to_json(F.struct("company_key", "canonical_title", "tier", "location")))
+    roles = read_table(spark, root, "answer_key").select("posting_id", "role_id").dropDuplicates(["posting_id"])
+    adverts = enriched.select("posting_id", "company_key", plain.alias("plain")).join(positions_of.select(
+        "posting_id", F.col("position_id").alias("assigned")), "posting_id").join(roles, "posting_id")
+    counts = materialize(company_pairs(adverts, ["plain", "assigned"], "role_id"))
+    columns = ["plain", "plain_low", "plain_high", "assigned", "assigned_low", "assigned_high", "gain_low", "gain_high"]
+    return spark.createDataFrame(compare_scores(counts, "plain", "assigned"), "measure string, " + ", ".join(f"{c} double" for c in columns))
+
+
 def golden_pair_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Matching rules scored on the golden adverts: firm same-position pairs found, false merges.
 
