@@ -18,10 +18,10 @@ FAMILY, TEXT = "job_family_group", "advert_text"
 RUNS = (2, 3)
 
 
-def bounded_examples(known: DataFrame, most: int) -> DataFrame:
-    """All known adverts, or about ``most`` of them, taken by a hash of their id."""
+def bounded_examples(known: DataFrame, most: int, *key: str) -> DataFrame:
+    """All known rows, or about ``most`` of them, taken by a hash of their key."""
     share = most / max(1, known.count())
-    return known if share >= 1 else known.filter(F.pmod(F.xxhash64("posting_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return known if share >= 1 else known.filter(F.pmod(F.xxhash64(*key), F.lit(1 << 20)) < int(share * (1 << 20)))
 
 
 def learn_families(known: DataFrame, features: int = 1 << 14, most: int = 200_000) -> PipelineModel | None:
@@ -29,7 +29,7 @@ def learn_families(known: DataFrame, features: int = 1 << 14, most: int = 200_00
 
     At most about ``most`` examples are used. Text is expected in comparison form.
     """
-    examples = bounded_examples(known, most)
+    examples = bounded_examples(known, most, "posting_id")
     families = examples.groupBy(FAMILY).count().withColumnRenamed("count", "n")
     if families.isEmpty():
         return None

@@ -136,7 +136,7 @@ def block_sizes(df: DataFrame, limit: int = 1000) -> DataFrame:
         "oversized", F.col("postings") > limit).select(*BLOCK, "postings", "pairs", "oversized")
 
 
-def _salted_self_pairs(df: DataFrame, block: list[str], id_col: str, rows_per_task: int,
+def self_pairs(df: DataFrame, block: list[str], id_col: str, rows_per_task: int = 2000,
                        payload: list[str] | None = None) -> DataFrame:
     """All id pairs (left < right) within each block, with large blocks split over many tasks.
 
@@ -168,7 +168,7 @@ def _salted_self_pairs(df: DataFrame, block: list[str], id_col: str, rows_per_ta
 def candidate_pairs(df: DataFrame, rows_per_task: int = 2000) -> DataFrame:
     """Every pair of adverts sharing a non-null company_key and a job family (nulls equal)."""
     keyed = df.filter(F.col("company_key").isNotNull()).select("posting_id", *BLOCK)
-    return _salted_self_pairs(keyed, BLOCK, "posting_id", rows_per_task)
+    return self_pairs(keyed, BLOCK, "posting_id", rows_per_task)
 
 
 # ---------------------------------------------------------------- title similarity
@@ -221,7 +221,7 @@ def title_similarity_pairs(df: DataFrame, threshold: float = 0.5, bands: int = 4
     j = (similar.join(m1, [similar[c].eqNullSafe(m1[f"_a_{c}"]) for c in BLOCK] + [similar.lt == m1._at])
          .join(m2, [similar[c].eqNullSafe(m2[f"_b_{c}"]) for c in BLOCK] + [similar.rt == m2._bt]))
     across = j.select(F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"), "similarity")
-    within = _salted_self_pairs(base.select("posting_id", *BLOCK, "tb"), BLOCK + ["tb"], "posting_id",
+    within = self_pairs(base.select("posting_id", *BLOCK, "tb"), BLOCK + ["tb"], "posting_id",
                                 rows_per_task).select("left_id", "right_id", F.lit(1.0).alias("similarity"))
     return across.unionByName(within)
 
@@ -290,7 +290,7 @@ def scored_candidate_pairs(features: DataFrame, rows_per_task: int = 2000, same_
     """Candidate pairs built with their features in one salted self-join, then scored."""
     keyed = features.filter(F.col("company_key").isNotNull()).select(*MATCH_FEATURES)
     payload = [c for c in MATCH_FEATURES if c not in ("posting_id",)]
-    pairs = _salted_self_pairs(keyed, BLOCK, "posting_id", rows_per_task,
+    pairs = self_pairs(keyed, BLOCK, "posting_id", rows_per_task,
                                payload)
     return match_pairs(pairs, None, same_threshold)
 

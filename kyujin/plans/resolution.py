@@ -222,17 +222,6 @@ def compare_sources(spark: SparkSession, root: str) -> DataFrame:
     return resolve.compare_sources(position_rows(enriched, pos))
 
 
-def labelled_pairs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(features, candidate pairs labelled match when both adverts share an answer-key role)."""
-    features = materialize(match_features(enriched_postings(spark, root)))
-    roles = read_table(spark, root, "answer_key").select("posting_id", "role_id").dropDuplicates(["posting_id"])
-    pairs = resolve.candidate_pairs(features)
-    lab = (pairs.join(roles.withColumnRenamed("posting_id", "left_id").withColumnRenamed("role_id", "_lr"), "left_id")
-           .join(roles.withColumnRenamed("posting_id", "right_id").withColumnRenamed("role_id", "_rr"), "right_id")
-           .withColumn("is_match", F.col("_lr") == F.col("_rr")).drop("_lr", "_rr"))
-    return features, lab
-
-
 WEIGHED_FIELDS = ["canonical_title", "tier", "location", "salary_min", "salary_type"]
 
 
@@ -339,9 +328,8 @@ def learned_match_model(spark: SparkSession, root: str, out: str | None = None)
 
     out = out or work_path(spark, "match-model")
     ensure_checkpoint_dir(spark)
-    features, lab = labelled_pairs(spark, root)
-    pf = learn.pair_features(lab.select("left_id", "right_id"), features).join(
-        lab.select("left_id", "right_id", "is_match"), ["left_id", "right_id"]).checkpoint()
+    roles = read_table(spark, root, "answer_key").select("posting_id", "role_id").dropDuplicates(["posting_id"])
+    pf = learn.labelled_pairs(materialize(match_features(enriched_postings(spark, root)).join(roles, "posting_id"))).checkpoint()
     model = learn.train(pf)
     model.write().save(f"{out}/model")
     scored = learn.score(model, pf)

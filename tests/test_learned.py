@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from kyujin.operators import pay
-from kyujin.plans import learned
+from kyujin.plans import learned, resolution
 from kyujin.session import work_path
 
 
@@ -49,3 +49,10 @@ def test_groups_without_examples_take_the_wider_mean(spark):
     new = spark.createDataFrame([("n", "lead", None, None, None, None)], ADVERT)
     row = pay.with_group_means(new, pay.group_sums(examples)).head()
     assert (row.of_tier, row.of_title, row.of_position) == (500.0, 500.0, 500.0)
+
+
+def test_the_pair_model_beats_a_plain_rule_on_companies_never_seen(spark, medium):
+    out = work_path(spark, "test-pairs")
+    resolution.learned_match_model(spark, medium, out)
+    f1 = {r.rule: r.f1 for r in spark.read.parquet(f"{out}/metrics").collect()}
+    assert f1["model"] >= f1["baseline"] > 0

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kyujin.operators import certainty, items, marts, synth, weights
+from kyujin.operators import certainty, gate, items, marts, synth, weights
 from kyujin.operators.resolve import BLOCK
 
 
@@ -110,3 +110,13 @@ def test_a_skill_is_compared_within_families_and_tiers(spark):
     df = spark.createDataFrame(rows, "skills array<string>, job_family_group string, tier string, salary_min int")
     got = {r.skill: tuple(r)[1:] for r in marts.skill_salary_premium(df).collect()}
     assert got == {"go": (2, 800.0, (510 + 900) / 2, 95.0), "sql": (1, 520.0, 550.0, -30.0)}
+
+
+def test_a_batch_unlike_its_site_is_held_and_leaves_no_history(spark):
+    batches = [(1, 200, 20), (2, 50, 45), (3, 50, 45), (4, 50, 6), (5, 2, 2)]
+    rows = [(site, b, k < bad, False, False, False) for site in ("x", None) for b, n, bad in batches if site or b > 1 for k in range(n)]
+    df = spark.createDataFrame(rows, "source_platform string, batch_id bigint, " + ", ".join(f"{f} boolean" for f in gate.FAULTS))
+    got = {(r.source_platform, r.batch_id): (r.rows, r.history_rows, r.blank_salary, r.reasons, r.held) for r in gate.judge_batches(df).collect()}
+    assert [got["x", b] for b in range(1, 6)] == [(200, 0, 0.1, [], False), (50, 200, 0.9, ["blank_salary"], True), (50, 200, 0.9, ["blank_salary"], True),
+                                                   (50, 200, 0.12, [], False), (2, 250, 1.0, [], False)]
+    assert [got[None, b][1] for b in range(2, 6)] == [0, 50, 100, 100] and got[None, 4][4]
