@@ -9,6 +9,8 @@ Everything is a DataFrame expression, so texts are scanned inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,31 +27,56 @@ KINDS = [
      r"^(.*)$", 20),
 ]
 BASE = 3
-_SPAN = "array<struct<start:int,kind:int,end:int,value_start:int,hash:string>>"
+_SPAN = "struct<start:int,kind:int,end:int,value_start:int,hash:string>"
+#: Long texts are cut into parts of so many code points (two to the power of ten) to be read from the middle.
+_PART = 1 << 10
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is needed."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """What ``join`` makes of all numbers up to each one; 0 must change nothing.
+
+    A fold copies its list at every step, so runs of 256 numbers are joined by themselves first.
+    """
+    def run(part: Column) -> Column:
+        start = F.struct(F.lit(0).alias("all"), F.array().cast("array<int>").alias("each"))
+        return F.aggregate(part, start, lambda seen, x: F.struct(
+            join(seen["all"], x).alias("all"), F.concat(seen["each"], F.array(join(seen["all"], x))).alias("each")))
+
+    def runs(whole: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.shiftright(F.size(whole), 8)), lambda k: run(F.slice(whole, k * 256 + 1, 256)))
+
+    def carried(parts: Column) -> Column:
+        return _let(run(parts["all"])["each"], lambda before: F.flatten(F.transform(parts, lambda part, k: _let(
+            F.coalesce(F.get(before, k - 1), F.lit(0)), lambda b: F.transform(part["each"], lambda x: join(b, x))))))
+
+    return _let(numbers, lambda whole: _let(runs(whole), carried))
 
 
 def _finds(text: Column, kind: int) -> Column:
     """All finds of one kind, leftmost first: places in code points, end exclusive, and the value's hash.
 
-    The pieces between the finds give the places: each find starts where the pieces and finds
-    before it end.
+    The pieces between the finds give the places: each find ends where the pieces and finds up
+    to it end. The last piece has no find after it.
     """
     _, pattern, value, least = KINDS[kind]
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-
-    def step(seen: Column, x: Column) -> Column:
-        at = seen["at"] + F.length(x["piece"])
-        end = at + F.length(x["find"])
-        secret = F.regexp_extract(x["find"], value, 1)
-        span = F.struct(at.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
+
+    def span(find: Column, end: Column) -> Column:
+        secret = F.regexp_extract(find, value, 1)
+        return F.struct((end - F.length(find)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
                         (end - F.length(secret)).alias("value_start"), F.sha2(secret, 256).alias("hash"))
-        return F.struct(end.alias("at"), F.when(F.length(secret) >= least, F.concat(seen["spans"], F.array(span)))
-                        .otherwise(seen["spans"]).alias("spans"))
 
-    walked = F.aggregate(F.zip_with(pieces, found, lambda p, f: F.struct(p.alias("piece"), f.alias("find"))), start, step)
-    return F.when(F.size(found) > 0, walked["spans"]).otherwise(F.array().cast(_SPAN))
+    def spans(found: Column) -> Column:
+        lengths = F.zip_with(F.split(text, pattern, -1), found, lambda p, f: F.length(p) + F.coalesce(F.length(f), F.lit(0)))
+        ends = F.slice(_running(lengths, lambda a, b: a + b), F.lit(1), F.size(found))
+        return F.filter(F.zip_with(found, ends, span), lambda s: s["end"] - s["value_start"] >= least)
+
+    return F.when(text.rlike(pattern), _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)).otherwise(
+        F.array().cast(f"array<{_SPAN}>"))
 
 
 def spans_of(text: Column) -> Column:
@@ -70,12 +97,11 @@ def ownership(found: DataFrame) -> DataFrame:
     return by_owner.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
 
 
-def _judged(scanned: DataFrame, copied_at: int) -> tuple[DataFrame, DataFrame]:
-    """The saved rows with a ``row_id``, and (row_id, live): the hashes owned by fewer than ``copied_at``."""
-    rows = saved(scanned.withColumn("row_id", F.monotonically_increasing_id()))
-    live = ownership(rows).filter(F.col("owners") < copied_at).select("hash")
-    each = rows.select("row_id", F.explode(F.array_distinct("spans.hash")).alias("hash"))
-    return rows, each.join(live, "hash").groupBy("row_id").agg(F.collect_set("hash").alias("live"))
+def _live(rows: DataFrame, copied_at: int) -> DataFrame:
+    """(row_id, live): the finds of each row whose value has fewer than ``copied_at`` owners, by place."""
+    hashes = ownership(rows).filter(F.col("owners") < copied_at).select("hash")
+    each = rows.select("row_id", F.explode("spans").alias("find")).withColumn("hash", F.col("find.hash"))
+    return each.join(hashes, "hash", "left_semi").groupBy("row_id").agg(F.array_sort(F.collect_list("find")).alias("live"))
 
 
 def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -87,9 +113,10 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_col: str
     """
     slim = docs.select(F.col(id_col).alias("doc_id"), spans_of(F.col(text_col)).alias("spans"),
                        F.coalesce(owner, F.lit("")).alias("owner"), F.coalesce(repository, F.lit("")).alias("repository"))
-    rows, live = _judged(slim, copied_at)
-    known = F.coalesce("live", F.array().cast("array<string>"))
-    spans = F.filter("spans", lambda s: (s["kind"] < BASE) | F.array_contains(known, s["hash"]))
+    rows = saved(slim.withColumn("row_id", F.monotonically_increasing_id()))
+    live = F.coalesce("live", F.array().cast(f"array<{_SPAN}>"))
+    base = F.filter("spans", lambda s: s["kind"] < BASE)
+    spans = F.array_sort(F.concat(base, F.filter(live, lambda s: s["kind"] >= BASE)))
     names = F.array(*[F.lit(k[0]) for k in KINDS])
 
     def listed(of: Column) -> Column:
@@ -98,37 +125,36 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, id_col: str
     def of_kind(kind: int) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{KINDS[kind][0]}")
 
-    return rows.join(live, "row_id", "left").select(
+    return rows.join(_live(rows, copied_at), "row_id", "left").select(
         "doc_id", *[of_kind(k) for k in range(BASE)],
-        F.sha2(listed(F.filter("spans", lambda s: s["kind"] < BASE)), 256).alias("base_sha256"),
-        listed(spans).alias("spans"), F.size(F.filter("spans", lambda s: F.array_contains(known, s["hash"]))).cast("bigint").alias("n_live"))
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(spans).alias("spans"), F.size(live).cast("bigint").alias("n_live"))
 
 
 def mask_secrets(docs: DataFrame, owner: Column, repository: Column, text_col: str = "text", copied_at: int = 5,
                  mask: str = "[SECRET]") -> DataFrame:
     """The same rows and columns, with the value of every find that looks live replaced by ``mask``.
 
-    Only rows with finds are set aside for the counts; all others pass through unread.
+    Each text is scanned once. Only rows with finds take part in the counts and the join.
     """
-    text = F.col(f"`{text_col}`")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    scanned = docs.select(row.alias("row"), spans_of(text).alias("spans"), F.coalesce(owner, F.lit("")).alias("owner"),
-                          F.coalesce(repository, F.lit("")).alias("repository"))
-    rows, live = _judged(scanned.filter(F.size("spans") > 0), copied_at)
-    whole = F.col("row")[text_col]
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(seen: Column, s: Column) -> Column:
-        # A find may lie inside another: what an earlier one has masked is not written again.
-        before = F.substring(whole, seen["at"] + 1, s["value_start"] - seen["at"])
-        return F.when(s["value_start"] >= seen["at"], F.struct(
-            s["end"].alias("at"), F.concat(seen["parts"], F.array(before, F.lit(mask))).alias("parts"))).otherwise(
-            F.struct(F.greatest(seen["at"], s["end"]).alias("at"), seen["parts"].alias("parts")))
-
-    secret = F.array_sort(F.transform(F.filter("spans", lambda s: F.array_contains("live", s["hash"])),
-                                      lambda s: F.struct(s["value_start"], s["end"])))
-    masked = F.aggregate(secret, start, step, lambda seen: F.concat(
-        F.array_join(seen["parts"], ""), F.substring(whole, seen["at"] + 1, F.length(whole))))
-    changed = rows.join(live, "row_id", "left").select(
-        F.when(F.col("live").isNull(), F.col("row")).otherwise(F.col("row").withField(f"`{text_col}`", masked)).alias("row"))
-    return docs.filter(F.size(spans_of(text)) == 0).unionByName(changed.select("row.*"))
+    scanned = saved(docs.select(row.alias("row"), spans_of(F.col(f"`{text_col}`")).alias("spans"), F.coalesce(owner, F.lit("")).alias("owner"),
+                                F.coalesce(repository, F.lit("")).alias("repository"), F.monotonically_increasing_id().alias("row_id")))
+    rows, whole = scanned.filter(F.size("spans") > 0), F.col("row")[text_col]
+
+    def between(parts: Column, start: Column, end: Column) -> Column:
+        first = F.shiftright(start, 10)
+        near = F.slice(parts, first + 1, F.shiftright(end, 10) - first + 1)
+        return F.substring(F.array_join(near, ""), start - first * _PART + 1, end - start)
+
+    def masked(values: Column) -> Column:
+        # A find may lie inside another: it begins before all earlier ones have ended, and is not written again.
+        ends = F.concat(F.array(F.lit(0)), _running(values["end"], F.greatest))
+        gaps = F.zip_with(F.concat(values["value_start"], F.array(F.length(whole))), ends, lambda to, at: F.struct(at.alias("at"), to.alias("to")))
+        return _let(F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{_PART}}}"), F.lit(0)), lambda parts: F.array_join(
+            F.transform(F.filter(gaps, lambda g: g["to"] >= g["at"]), lambda g: between(parts, g["at"], g["to"])), mask))
+
+    text = _let(F.array_sort(F.transform("live", lambda s: F.struct(s["value_start"], s["end"]))), masked)
+    changed = rows.join(_live(rows, copied_at), "row_id", "left").select(
+        F.when(F.col("live").isNull(), F.col("row")).otherwise(F.col("row").withField(f"`{text_col}`", text)).alias("row"))
+    return scanned.filter(F.size("spans") == 0).select("row.*").unionByName(changed.select("row.*"))
