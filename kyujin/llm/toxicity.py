@@ -4,7 +4,7 @@ The model is a logistic regression over words and their letter n-grams, so infle
 a known insult count too. Each labelled sentence that names a group is also read with the
 other names of its kind put in, a neutral one among them, and any change of the score is
 penalised in training. A group that is often insulted in the labelled texts thereby stays as
-harmless by itself as the neutral word.
+harmless by itself as the neutral word. Names that no labelled sentence holds are kept even too.
 """
 
 from __future__ import annotations
@@ -89,16 +89,18 @@ def sample_labels(labels: DataFrame, per_class: int = 4096, id_col: str = "doc_i
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", per_class: int = 4096, features: int = 1024,
+                 label_col: str = "toxic", per_class: int = 4096, features: int = 2048,
                  groups: Iterable[tuple[str, ...]] = GROUPS, evenness: float = 10.0) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents of each class; ``evenness`` weighs the penalty.
 
     Rows whose label is null or neither 0 nor 1 are left out. Without both labels the model
-    knows nothing and scores every text by the one label seen (0 if there is none).
+    knows nothing and scores every text by the one label seen (0 if there is none). Of repeated
+    rows of a document, one that has a text counts once for each of its labels.
     """
     sample = saved(sample_labels(labels, per_class, id_col, label_col))
     texts = saved(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(sample), F.col("id") == F.col("labelled_id")).select("text", "label"))  # at most 2 * per_class rows
+        F.broadcast(sample), F.col("id") == F.col("labelled_id")).groupBy("id", "label").agg(F.min("text").alias("text")).select(
+        "text", "label"))  # at most 2 * per_class rows
     seen = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
     if len(seen) < 2:
         return ToxicityModel({}, 4.0 if 1 in seen else -4.0)
@@ -128,23 +130,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     places = {p: i for i, p in enumerate(chosen)}
     others = {a: [b for b in group if b != a] for group in groups for a in group}
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, swaps = [], []
+            columns, counts, swaps = [], [], []
             for text in batch.column(0):
-                found = np.zeros(len(places), np.int64)
-                np.add.at(found, [places[p] for w in words_of(text.as_py()) for p in parts_of(w) if p in places], 1)
-                rows.append(np.minimum(found, 255).astype(np.uint8).tobytes())
+                found = Counter(places[p] for w in words_of(text.as_py()) for p in parts_of(w) if p in places)
+                columns.append(list(found.keys()))
+                counts.append(list(found.values()))
                 named = Counter(w for s in _SENTENCE.split((text.as_py() or "").lower()) for w in set(_WORD.findall(s)) & others.keys())
                 swaps.append(list(named.items()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array(rows, pa.binary()), pa.array(swaps, pa.map_(pa.string(), pa.int64()))],
-                ["label", "counts", "named"])
+                [batch.column(1), pa.array(columns, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())),
+                 pa.array(swaps, pa.map_(pa.string(), pa.int64()))], ["label", "columns", "counts", "named"])
 
-    data = texts.mapInArrow(vectors, "label int, counts binary, named map<string,bigint>").toPandas()
-    x = np.frombuffer(b"".join(data["counts"]), np.uint8).reshape(len(data), -1).astype(np.float32)
-    named = Counter()
-    for found in data["named"]:
+    data = texts.mapInArrow(found_parts, "label int, columns array<int>, counts array<int>, named map<string,bigint>").toArrow()
+    x = _Counts(*(data[c].combine_chunks() for c in ("columns", "counts")), len(chosen))
+    named = Counter(others.keys())  # every swap counts a little, however rare the name is in the sample
+    for found in data["named"].to_pylist():
         named.update(dict(found))
 
     def vector(word: str) -> np.ndarray:
@@ -156,11 +158,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     swapped = [(vector(a) - vector(b), n) for a, n in named.items() for b in others[a]]
     changes = np.array([d * np.sqrt(n / sum(named.values())) for d, n in swapped], np.float32).reshape(-1, len(chosen))
-    weights, bias = _train(x, data["label"].to_numpy(np.float32), changes, evenness)
+    weights, bias = _train(x, data["label"].to_numpy().astype(np.float32), changes, evenness)
     return ToxicityModel({p: float(w) for p, w in zip(chosen, weights, strict=True) if w}, bias)
 
 
-def _train(x: np.ndarray, y: np.ndarray, changes: np.ndarray, evenness: float, sparsity: float = 2e-4,
+class _Counts:
+    """A table of counts, a row for each text, that keeps only what isn't zero."""
+
+    def __init__(self, columns: pa.ListArray, counts: pa.ListArray, width: int):
+        self.height, self.width = len(columns), width
+        self.row = np.repeat(np.arange(self.height, dtype=np.int32), columns.value_lengths().to_numpy())
+        self.column, self.count = columns.flatten().to_numpy(), counts.flatten().to_numpy().astype(np.float32)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of each row's counts, weighed by column."""
+        return np.bincount(self.row, weights[self.column] * self.count, self.height).astype(np.float32)
+
+    def turned_times(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of each column's counts, weighed by row."""
+        return np.bincount(self.column, weights[self.row] * self.count, self.width).astype(np.float32)
+
+
+def _train(x: _Counts, y: np.ndarray, changes: np.ndarray, evenness: float, sparsity: float = 2e-4,
            steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression by accelerated proximal steps, both classes weighing the same.
 
@@ -168,17 +187,17 @@ def _train(x: np.ndarray, y: np.ndarray, changes: np.ndarray, evenness: float, s
     absolute weights; the second leaves words that tell nothing at zero, however long a text.
     """
     rate = np.where(y > 0, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1)).astype(np.float32)
-    probe = np.ones(x.shape[1], np.float32)
+    probe = np.ones(x.width, np.float32)
     for _ in range(12):  # the largest curvature bounds the step
         probe /= np.linalg.norm(probe) + 1e-12
-        probe = x.T @ (rate * (x @ probe)) / 4 + 2 * evenness * (changes.T @ (changes @ probe))
+        probe = x.turned_times(rate * x.times(probe)) / 4 + 2 * evenness * (changes.T @ (changes @ probe))
     step = 1 / (1.1 * float(np.linalg.norm(probe)) + 0.25)
-    w = ahead = np.zeros(x.shape[1], np.float32)
+    w = ahead = np.zeros(x.width, np.float32)
     b = b_ahead = 0.0
     t = 1.0
     for _ in range(steps):
-        error = rate * (1 / (1 + np.exp(-np.clip(x @ ahead + b_ahead, -30, 30))) - y)
-        slope = x.T @ error + 2 * evenness * (changes.T @ (changes @ ahead))
+        error = rate * (1 / (1 + np.exp(-np.clip(x.times(ahead) + b_ahead, -30, 30))) - y)
+        slope = x.turned_times(error) + 2 * evenness * (changes.T @ (changes @ ahead))
         to = ahead - step * slope
         to = np.sign(to) * np.maximum(np.abs(to) - step * sparsity, 0)
         b_to = b_ahead - step * float(error.sum())
