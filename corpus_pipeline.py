@@ -19,6 +19,11 @@ from kyujin.llm.tokens import ship_tokenizer, token_count
 from kyujin.session import work_path
 
 
+#: What a training sequence may hold. Half the attention cost of one full-length document keeps the
+#: steps of training about equally long; few documents keep their bounds in a short table.
+SEQUENCE = {"tokens": 4096, "documents": 32, "cost": 4096 * 4096 // 2, "weights": (1.0, 0.05, 0.2)}
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model scores under one half."""
     model = toxicity_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -43,8 +48,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document, packed into sequences of 4,096."""
-    return pack_documents(docs, ship_tokenizer(spark, WORD_TOKENIZER), 1, with_ids=True)
+    """The token ids of every document, packed into sequences within the limits of ``SEQUENCE``."""
+    return pack_documents(docs, ship_tokenizer(spark, WORD_TOKENIZER), 1, **SEQUENCE, with_ids=True)
 
 
 STAGES = [

@@ -12,6 +12,7 @@ sequence partly filled, of the thousands that it makes.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -28,16 +29,21 @@ from kyujin.llm.tokens import chunk_ids
 WEIGHTS = (1.0, 1e-9, 1e-9)
 
 
+def longest(tokens: int, cost: int) -> int:
+    """The length of a piece that fills a sequence by its tokens or by its attention cost."""
+    return min(tokens, math.isqrt(cost))
+
+
 def best_fit(lengths: np.ndarray, tokens: int, documents: int, cost: int,
              weights: tuple[float, float, float] = WEIGHTS) -> tuple[np.ndarray, np.ndarray]:
-    """(sequence, offset) of each piece; lengths are 1 to ``tokens``, sequences count from 0.
+    """(sequence, offset) of each piece; lengths are 1 to ``longest(tokens, cost)``, sequences count from 0.
 
-    ``cost`` bounds the sum of squared lengths, and is at least ``tokens`` squared, so that a
-    full piece fits. Ties go to the older sequence; equal lengths keep their order.
+    ``cost`` bounds the sum of squared lengths. Ties go to the older sequence; equal lengths
+    keep their order.
     """
-    if documents < 1 or cost < tokens * tokens:
-        raise ValueError("a sequence must have room for one piece of full length")
     n = len(lengths)
+    if documents < 1 or n and lengths.max() > longest(tokens, cost):
+        raise ValueError("a sequence must have room for each piece")
     sequence, offset = np.zeros(n, np.int64), np.zeros(n, np.int64)
     room = np.array([tokens, documents, cost], np.float64)
     left, names = np.empty((n, 3)), np.empty(n, np.int64)  # of the sequences that are still open
@@ -59,7 +65,7 @@ def best_fit(lengths: np.ndarray, tokens: int, documents: int, cost: int,
         sequence[i], offset[i] = names[at], tokens - left[at, 0]
         left[at] -= need
         if k % 256 == 255 or left[at, 0] < shortest:  # full ones need no further look
-            keep = (left[:n_open, 0] >= shortest) & (left[:n_open, 1] >= 1)
+            keep = (left[:n_open] >= (shortest, 1, shortest * shortest)).all(axis=1)
             m = int(keep.sum())
             left[:m], names[:m], n_open = left[:n_open][keep], names[:n_open][keep], m
     return sequence, offset
@@ -67,16 +73,17 @@ def best_fit(lengths: np.ndarray, tokens: int, documents: int, cost: int,
 
 def pack_documents(docs: DataFrame, tokenizer: Broadcast, end_id: int, id_col: str = "doc_id", text_col: str = "text",
                    tokens: int = 4096, documents: int | None = None, cost: int | None = None,
-                   with_ids: bool = False) -> DataFrame:
+                   weights: tuple[float, float, float] = WEIGHTS, with_ids: bool = False) -> DataFrame:
     """One row per piece: where it lies in its document and in its sequence.
 
     A document is its text's ids and ``end_id``; a null or empty text leaves the end id alone.
-    Only documents over ``tokens`` are cut. Repeated rows are packed as often as they occur,
+    Only documents longer than a sequence can take are cut, into pieces of ``longest``. Repeated rows are packed as often as they occur,
     ids may be null, and other columns are ignored. An empty table gives no rows.
     ``documents`` and ``cost`` default to what never binds: as many documents as tokens, and
     the cost of one full-length document. ``with_ids`` adds the piece's ids themselves.
     """
     documents, cost = documents or tokens, cost or tokens * tokens
+    most = longest(tokens, cost)
     window_tokens = 1 << 22 if with_ids else 1 << 26  # without their ids, pieces are a few numbers each
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = (f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, "
@@ -90,7 +97,7 @@ def pack_documents(docs: DataFrame, tokenizer: Broadcast, end_id: int, id_col: s
         def packed() -> pa.RecordBatch:
             nonlocal first, rows, ids, held
             doc, piece, start, length, crc = zip(*rows, strict=True)
-            sequence, offset = best_fit(np.array(length), tokens, documents, cost)
+            sequence, offset = best_fit(np.array(length), tokens, documents, cost, weights)
             order = np.lexsort((offset, sequence))
             out = [pa.array(doc, doc_type), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                    pa.array(length, pa.int64()), pa.array(crc, pa.int64()), pa.array(sequence + first),
@@ -107,8 +114,8 @@ def pack_documents(docs: DataFrame, tokenizer: Broadcast, end_id: int, id_col: s
             doc_type = batch.schema.field(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 whole = memoryview(encoder.encode(text.as_py()) + end)
-                for piece, at in enumerate(range(0, len(whole), 4 * tokens)):
-                    part = whole[at: at + 4 * tokens]
+                for piece, at in enumerate(range(0, len(whole), 4 * most)):
+                    part = whole[at: at + 4 * most]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
                     if with_ids:
                         ids.append(part)
