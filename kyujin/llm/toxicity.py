@@ -145,7 +145,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     data = texts.mapInArrow(found_parts, "label int, columns array<int>, counts array<int>, named map<string,bigint>").toArrow()
     x = _Counts(*(data[c].combine_chunks() for c in ("columns", "counts")), len(chosen))
-    named = Counter(others.keys())  # every swap counts a little, however rare the name is in the sample
+    named = Counter(others.keys())  # as if one more sampled text had each name, so that none is left out
     for found in data["named"].to_pylist():
         named.update(dict(found))
 
@@ -157,7 +157,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         return out
 
     swapped = [(vector(a) - vector(b), n) for a, n in named.items() for b in others[a]]
-    changes = np.array([d * np.sqrt(n / sum(named.values())) for d, n in swapped], np.float32).reshape(-1, len(chosen))
+    changes = np.array([d * np.sqrt(n / len(data)) for d, n in swapped], np.float32).reshape(-1, len(chosen))
     weights, bias = _train(x, data["label"].to_numpy().astype(np.float32), changes, evenness)
     return ToxicityModel({p: float(w) for p, w in zip(chosen, weights, strict=True) if w}, bias)
 
