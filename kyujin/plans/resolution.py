@@ -280,7 +280,8 @@ def golden_pair_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
     Expected labels come from the case annotations: adverts of one repost or coverage-gap case
     are the same position; adverts of a blended-tier case differ in level; adverts of a
-    negative-control case sit at different companies. The rules see only advert fields.
+    negative-control case sit at different companies. The rules see only advert fields, and merge
+    within a company alone; ``company_alike`` counts the look-alikes that nothing else keeps apart.
     """
     g = read_table(spark, root, "golden_postings")
     g = g.withColumn("posting_id", F.sha2(F.concat_ws("|", "case_id", "platform", "url", "title"), 256))
@@ -301,21 +302,26 @@ def golden_pair_evaluation(spark: SparkSession, root: str) -> DataFrame:
         F.col("salary_min_man_yen").try_cast("int").alias("salary_min"), F.lit(None).cast("string").alias("location"),
         F.lit(None).cast("string").alias("embedded_id"), F.col("posting_id").alias("source_posting_id"),
         F.lit(None).cast("string").alias("source_platform"))
-    pairs = (feats.select(F.col("posting_id").alias("left_id"), "company_key", F.col("case_id").alias("l_case"),
-                          F.col("case_type").alias("l_type"))
-             .join(feats.select(F.col("posting_id").alias("right_id"), F.col("company_key").alias("_ck"),
-                                F.col("case_id").alias("r_case")),
-                   (F.col("company_key") == F.col("_ck")) & (F.col("left_id") < F.col("right_id"))))
-    scored = resolve.match_pairs(pairs.select("left_id", "right_id"), feats.drop("case_id", "case_type"))
-    j = scored.join(pairs.select("left_id", "right_id", "l_case", "r_case", "l_type"), ["left_id", "right_id"])
-    same_case = F.col("l_case") == F.col("r_case")
-    firm = same_case & F.col("l_type").isin("exact_match_repost", "coverage_gap_and_comp_structure")
-    level = same_case & (F.col("l_type") == "blended_tier")
-    predicted = F.col("label") == "same"
-    return j.groupBy(F.col("l_type").alias("case_type")).agg(
-        F.count_if(firm).alias("firm_pairs"), F.count_if(firm & predicted).alias("firm_found"),
-        F.count_if(level).alias("level_pairs"), F.count_if(level & predicted).alias("level_merged"),
-        F.count_if(~same_case).alias("cross_case_pairs"), F.count_if(~same_case & predicted).alias("cross_case_merged"))
+    # Adverts meet when they share a company, as in production, or a case, which says what they are.
+    keys = F.explode(F.array(*[F.struct(F.lit(c).alias("of"), F.col(c).alias("key")) for c in ("company_key", "case_id")]))
+    sides = [feats.select(keys.alias("shared"), *[F.col(c).alias(f"{side}_{name}") for c, name in (
+        ("posting_id", "id"), ("company_key", "company"), ("case_id", "case"), ("case_type", "type"))]).filter("shared.key is not null") for side in ("left", "right")]
+    pairs = sides[0].join(sides[1], "shared").filter("left_id < right_id").drop("shared").distinct()
+    scored = resolve.match_pairs(pairs.select("left_id", "right_id"), feats.drop("case_id", "case_type")).select("left_id", "right_id", "label")
+    same_case = F.col("left_case") == F.col("right_case")
+    kinds = {
+        "firm": same_case & F.col("left_type").isin("exact_match_repost", "coverage_gap_and_comp_structure"),
+        "level": same_case & (F.col("left_type") == "blended_tier"),
+        "company": same_case & (F.col("left_type") == "negative_control"),
+        "cross_case": ~same_case,
+    }
+    alike = F.col("label") == "same"
+    merged = alike & (F.col("left_company") == F.col("right_company"))
+    results = {"firm": "found", "level": "merged", "company": "merged", "cross_case": "merged"}
+    return scored.join(pairs, ["left_id", "right_id"]).groupBy(F.col("left_type").alias("case_type")).agg(
+        *[c for kind, is_kind in kinds.items() for c in (
+            F.count_if(is_kind).alias(f"{kind}_pairs"), F.count_if(is_kind & merged).alias(f"{kind}_{results[kind]}"))],
+        F.count_if(kinds["company"] & alike).alias("company_alike"))
 
 
 def learned_match_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

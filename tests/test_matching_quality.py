@@ -120,3 +120,21 @@ def test_a_batch_unlike_its_site_is_held_and_leaves_no_history(spark):
     assert [got["x", b] for b in range(1, 6)] == [(200, 0, 0.1, [], False), (50, 200, 0.9, ["blank_salary"], True), (50, 200, 0.9, ["blank_salary"], True),
                                                    (50, 200, 0.12, [], False), (2, 250, 1.0, [], False)]
     assert [got[None, b][1] for b in range(2, 6)] == [0, 50, 100, 100] and got[None, 4][4]
+
+
+def test_golden_look_alikes_at_other_companies_are_compared_and_kept_apart(spark, tmp_path, small):
+    """Made-up adverts: one position on two sites, and the same title and pay at two other companies."""
+    from kyujin.plans.resolution import golden_pair_evaluation
+
+    golden = spark.read.parquet(f"{small}/golden_postings.parquet")
+    rows = [("1", "exact_match_repost", "株式会社あおば", "a"), ("1", "exact_match_repost", "(株)あおば", "b"),
+            ("2", "negative_control", "株式会社みどり", "c"), ("2", "negative_control", "株式会社しろ", "d"), ("2", "negative_control", None, "e")]
+    made = spark.createDataFrame(rows, "case_id string, case_type string, company string, url string")
+    known = {"title": F.lit("データエンジニア"), "salary_min_man_yen": F.lit("600"), "platform": F.lit("doda")}
+    made.select(*[(F.col(f.name) if f.name in made.columns else known.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name)
+                  for f in golden.schema]).write.parquet(f"{tmp_path}/golden_postings.parquet")
+    spark.read.parquet(f"{small}/title_taxonomy.parquet").write.parquet(f"{tmp_path}/title_taxonomy.parquet")
+    got = {r.case_type: r for r in golden_pair_evaluation(spark, str(tmp_path)).collect()}
+    assert (got["exact_match_repost"].firm_pairs, got["exact_match_repost"].firm_found) == (1, 1)
+    look_alikes = got["negative_control"]
+    assert (look_alikes.company_pairs, look_alikes.company_alike, look_alikes.company_merged) == (3, 3, 0)
