@@ -25,10 +25,14 @@ from kyujin.sources.raw_zone import POSTINGS_SCHEMA
 COPIES, SKILLS, CHANGES, DAYS = "copies", "skills", "skill_changes", "days"
 
 
-def read_postings_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed advert files as an unbounded stream, oldest files first."""
-    return (spark.readStream.schema(POSTINGS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
+def read_postings_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed advert files as an unbounded stream.
+
+    All that has landed when a run starts is one micro-batch. ``files_per_trigger`` cuts it into
+    smaller ones, oldest files first; but files that landed together have no order among them.
+    """
+    files = spark.readStream.schema(POSTINGS_SCHEMA)
+    return (files.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else files).parquet(landing)
 
 
 def _run(query_writer, checkpoint: str) -> StreamingQuery:
@@ -108,7 +112,8 @@ def daily_platform_counts(stream: DataFrame, table_root: str, checkpoint: str, l
     The stateful window aggregate runs in update mode; its state is dropped once the watermark
     (latest fetch time minus the allowance) passes a day. Counts only grow, so of what the
     micro-batches wrote the largest holds. Rows that come later than allowed can't be counted
-    any more: the job then fails, so that it can be run anew with a larger allowance.
+    any more: the job then fails, so that it can be run anew with a larger allowance. Files that
+    landed together belong in one micro-batch, or the newest of them may pass the days of the rest.
     """
 
     def append(batch: DataFrame, epoch: int) -> None:

@@ -146,6 +146,18 @@ def test_daily_counts_keep_late_rows(spark, small):
     assert bag(t) == bag(want)
 
 
+def test_daily_counts_keep_older_files_of_one_landing(spark, tmp_path):
+    # Two made-up adverts that land together, fetched five months apart, the newer one's file first.
+    base = {f.name: None for f in POSTINGS_SCHEMA.fields} | {"source_platform": "doda", "batch_id": 1}
+    for posting_id, fetched in (("new", dt.datetime(2026, 6, 1, 12)), ("old", dt.datetime(2026, 1, 1, 12))):
+        row = {**base, "posting_id": posting_id, "fetched_at": fetched}
+        spark.createDataFrame([tuple(row[f.name] for f in POSTINGS_SCHEMA.fields)], POSTINGS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "landing"))
+    root = work_path(spark, "daily-one-landing")
+    got = jobs.daily_platform_counts(jobs.read_postings_stream(spark, str(tmp_path / "landing")), f"{root}/t", f"{root}/c")
+    assert sorted((r["rows"], r.adverts) for r in got.collect()) == [(1, 1), (1, 1)]
+
+
 def test_publish_standardized_writes_all_outputs(spark, small):
     out = work_path(spark, "publish-test")
     counts = std_plans.publish_standardized(spark, small, out).first()
