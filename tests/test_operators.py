@@ -162,6 +162,14 @@ def test_title_similarity_pairs_against_exact_jaccard(spark):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got if k in want)
 
 
+def test_title_bands_are_not_sent_to_every_executor(spark):
+    df = spark.createDataFrame([(f"p{i}", "a", None, ["ab", "bc"]) for i in range(9)],
+                               "posting_id string, company_key string, job_family_group string, bigrams array<string>")
+    plan = resolve.title_similarity_pairs(df)._jdf.queryExecution().executedPlan().toString()
+    by_band = [line for line in plan.splitlines() if "Join" in line and "_band" in line]
+    assert by_band and not any("Broadcast" in line for line in by_band)
+
+
 def test_global_rank_and_top_k(spark):
     rnd = random.Random(2)
     rows = [(f"k{i:04d}", rnd.randint(0, 50), rnd.choice("abc")) for i in range(500)]
