@@ -6,6 +6,7 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from kyujin.operators import audit, marts, resolve
@@ -170,6 +171,12 @@ def test_title_bands_are_not_sent_to_every_executor(spark):
     assert by_band and not any("Broadcast" in line for line in by_band)
 
 
+def test_set_similarities_are_exact_for_repeated_empty_and_missing_items(spark):
+    rows = [(["ab", "bc", "ab"], ["bc", "cd"]), ([], []), (["ab"], []), (None, ["ab"])]
+    sets = resolve.numbered_sets(spark.createDataFrame(rows, "l_t array<string>, r_t array<string>"), ["l_t", "r_t"])
+    assert [r.same for r in resolve.set_similarities(sets, {"same": "t"}).collect()] == [pytest.approx(1 / 3), 0.0, 0.0, None]
+
+
 def test_global_rank_and_top_k(spark):
     rnd = random.Random(2)
     rows = [(f"k{i:04d}", rnd.randint(0, 50), rnd.choice("abc")) for i in range(500)]
