@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from kyujin.operators import pay
+from kyujin.operators import learn, pay
 from kyujin.plans import learned, resolution
 from kyujin.session import work_path
 
@@ -56,3 +58,14 @@ def test_the_pair_model_beats_a_plain_rule_on_companies_never_seen(spark, medium
     resolution.learned_match_model(spark, medium, out)
     f1 = {r.rule: r.f1 for r in spark.read.parquet(f"{out}/metrics").collect()}
     assert f1["model"] >= f1["baseline"] > 0
+
+
+def test_training_pairs_are_taken_before_they_are_compared(spark):
+    company = next(c for c in map(str, range(99)) if hashlib.sha256(c.encode()).hexdigest()[0] in "0123456789ab")
+    adverts = spark.createDataFrame([(f"p{k}", company, "f", f"r{k % 9}", "t", ["ab"], "mid", ["cd"], 500, "x", "Tokyo", False, None, str(k), "doda")
+                                     for k in range(60)], "posting_id string, company_key string, job_family_group string, role_id string, "
+                                    "canonical_title string, title_bigrams array<string>, tier string, requirements_bigrams array<string>, "
+                                    "salary_min int, salary_type string, location string, level_marker boolean, embedded_id string, "
+                                    "source_posting_id string, source_platform string")
+    assert learn.training_pairs(adverts).count() == 60 * 59 // 2
+    assert 300 < learn.training_pairs(adverts, most=500).count() < 700
