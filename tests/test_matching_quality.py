@@ -46,6 +46,12 @@ def test_patterns_are_those_of_all_pairs(spark):
                 known = [x[k] is not None and y[k] is not None for k in (2, 3, 4)]
                 want[sum(1 << k for k in range(3) if known[k]), sum(1 << k for k in range(3) if known[k] and x[k + 2] == y[k + 2])] += 1
         assert {p: n for p, n in weights.agreement_patterns(df, ["a", "b", "c"], block).items() if n} == want
+        by_size, sizes = Counter(), Counter()
+        for (*p, size), n in weights.agreement_patterns(df, ["a", "b", "c"], block, by_size=True).items():
+            by_size[tuple(p)] += n
+            sizes[size] += n
+        blocks = Counter(tuple(r[k] for k in at) for r in rows if r[0]).values()
+        assert +by_size == want and +sizes == sum((Counter({(n * (n - 1) // 2).bit_length(): n * (n - 1) // 2}) for n in blocks), Counter())
 
 
 def test_weights_of_a_known_mixture_are_found():
@@ -62,6 +68,17 @@ def test_weights_of_a_known_mixture_are_found():
     assert weights.fit_weights({}, {}, 3)[0].tolist() == [0, 0, 0]
 
 
+def test_large_blocks_do_not_hide_how_pairs_of_one_position_agree():
+    m, u, pairs = np.array([0.95, 0.9, 0.4]), np.array([0.2, 0.3, 0.33]), {4: (1e5, 0.3), 30: (1e10, 1e-5)}
+
+    def expected(p, n):
+        return np.array([n * np.prod([p[k] if s >> k & 1 else 1 - p[k] for k in range(3)]) for s in range(8)])
+    within = {(7, s, size): x for size, (n, share) in pairs.items() for s, x in enumerate(expected(m, n * share) + expected(u, n * (1 - share)))}
+    in_all = {(7, s): within[7, s, 4] + within[7, s, 30] + x for s, x in enumerate(expected(u, 1e12))}
+    known, got_m, got_u = weights.fit_weights(within, in_all, 3)
+    assert np.allclose(known, 1e10 + 1e5) and np.allclose(got_m, m, atol=0.02) and np.allclose(got_u, u, atol=0.01)
+
+
 def test_pairs_are_counted_at_the_company_of_the_smaller_id(spark):
     draw = random.Random(8)
     rows = [(f"{k:03}", draw.choice(["co", "co2", None]), draw.choice("ab"), draw.choice("xyz")) for k in range(60)]
