@@ -152,3 +152,9 @@ def test_labelled_fields_give_back_their_values(spark):
         assert {r.raw.split("：")[0] for r in raw} == set(rules.FIELD_LABELS[name])
         assert {r.value for r in raw} == {value} if value else all("SRE" in r.value for r in raw)
     assert {r.employment_type for r in made.collect()} == {"正社員"}
+
+
+def test_positions_store_no_texts_that_they_do_not_compare(spark, folder):
+    adverts, _ = resolution.resolved_adverts(spark, folder)
+    assert adverts.columns == resolution.TRAIT_INPUT
+    assert resolution.resolved_adverts(spark, folder, "preferred")[0].columns == [*resolution.TRAIT_INPUT, "preferred"]
