@@ -77,3 +77,11 @@ def test_runs_group_as_one_pass_does(spark, small):
     assert oldest.filter("o.posting_id != position_id").isEmpty() and got.join(first, "posting_id").filter("first != first_batch_id").isEmpty()
     scores = resolve.evaluate_clusters(got, spark.read.parquet(f"{small}/answer_key.parquet")).head()
     assert scores.precision >= 0.85 and scores.recall >= 0.75
+
+
+def test_a_run_takes_each_advert_of_the_touched_companies_once(spark):
+    stored = spark.createDataFrame([copy("old", 1), copy("old", 2), copy("moved", 1, company="left"), copy("moved", 2, company="third"),
+                                    copy("far", 1, company="far"), copy("none", 1, company=None)], COPY)
+    incoming = spark.createDataFrame([copy("new", 3), copy("new", 4), copy("late", 3, company="left")], COPY)
+    got = sorted((r.posting_id, r.batch_id, r.first_batch_id) for r in positions._touched(incoming, stored).collect())
+    assert got == [("late", 3, 3), ("moved", 2, 1), ("new", 4, 3), ("old", 2, 1)]
