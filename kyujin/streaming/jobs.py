@@ -67,12 +67,15 @@ def with_skills(adverts: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def skill_changes(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """(skill, change) of the counts when incoming adverts replace the stored ones that are not newer."""
+    """(skill, change) of the counts when incoming adverts replace the stored ones that are not newer.
+
+    Both sides grow with the adverts, so neither may go to every executor through the driver.
+    """
     if stored is None:
         newer = incoming.withColumn("old", F.array().cast("array<string>"))
     else:
         old = stored.select("posting_id", F.col("fetched_at").alias("of"), F.col("batch_id").alias("ob"), F.col("skills").alias("old"))
-        newer = incoming.join(old, "posting_id", "left").filter(
+        newer = incoming.hint("merge").join(old, "posting_id", "left").filter(
             F.col("of").isNull() | is_not_older(F.col("fetched_at"), F.col("batch_id"), F.col("of"), F.col("ob")))
     return newer.select(F.explode("skills").alias("skill"), F.lit(1).alias("change")).unionByName(
         newer.select(F.explode("old").alias("skill"), F.lit(-1).alias("change"))).groupBy("skill").agg(F.sum("change").alias("change"))
@@ -94,7 +97,7 @@ def running_skill_counts(stream: DataFrame, aliases: DataFrame, table_root: str,
         stored = read_if_written(own, f"{table_root}/{SKILLS}")
         if stored is not None:
             before = stored.filter((F.col("sitting") != sitting) | (F.col("epoch") < epoch)).drop("sitting", "epoch")
-            stored = latest_copies(before.join(incoming.select("posting_id"), "posting_id", "left_semi"))
+            stored = latest_copies(before.hint("merge").join(incoming.select("posting_id"), "posting_id", "left_semi"))
         skill_changes(incoming, stored).write.mode("append").parquet(f"{table_root}/{CHANGES}/{place}")
         incoming.write.mode("append").parquet(f"{table_root}/{SKILLS}/{place}")
 

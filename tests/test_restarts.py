@@ -60,6 +60,16 @@ def test_a_new_checkpoint_on_an_old_table_loses_nothing(spark):
     assert {r.posting_id for r in table.collect()} == {"a", "b", "c", "d"}
 
 
+def test_skill_changes_send_no_side_through_the_driver(spark):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    schema = "posting_id string, fetched_at timestamp, batch_id bigint, skills array<string>"
+    stored = spark.createDataFrame([("a", at, 1, ["go", "sql"]), ("b", at, 3, ["go"])], schema)
+    incoming = spark.createDataFrame([("a", at, 2, ["sql", "rust"]), ("b", at, 2, ["sql"]), ("c", at, 2, ["go"])], schema)
+    changes = jobs.skill_changes(incoming, stored)
+    assert {r.skill: r.change for r in changes.collect()} == {"go": 0, "sql": 0, "rust": 1}
+    assert "BroadcastExchange" not in changes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_running_counts_with_many_aliases(spark):
     base = work_path(spark, "test-stream")
     adverts(spark, ["a", "b"], raw_title="skill7 engineer").write.parquet(f"{base}/landing")
