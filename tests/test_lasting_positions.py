@@ -85,3 +85,30 @@ def test_a_run_takes_each_advert_of_the_touched_companies_once(spark):
     incoming = spark.createDataFrame([copy("new", 3), copy("new", 4), copy("late", 3, company="left")], COPY)
     got = sorted((r.posting_id, r.batch_id, r.first_batch_id) for r in positions._touched(incoming, stored).collect())
     assert got == [("late", 3, 3), ("moved", 2, 1), ("new", 4, 3), ("old", 2, 1)]
+
+
+def test_adverts_and_their_positions_meet_without_the_driver(spark):
+    from kyujin.plans.resolution import POSITION_INPUT, position_rows
+
+    types = {"salary_min": "int", "salary_max": "int", "skills": "array<string>", "preferred": "array<string>", "posted_date": "date", "fetched_at": "timestamp"}
+    adverts = spark.createDataFrame([tuple(i if c == "posting_id" else None for c in POSITION_INPUT) for i in "abc"],
+                                    ", ".join(f"{c} {types.get(c, 'string')}" for c in POSITION_INPUT))
+    rows = position_rows(adverts, spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")], "posting_id string, position_id string"))
+    assert {(r.posting_id, r.position_id) for r in rows.collect()} == {("a", "a"), ("b", "a"), ("c", "c")}
+    assert "BroadcastExchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_adverts_that_embed_an_origin_are_looked_up_as_reposts(spark):
+    """Made-up adverts: a repost that lacks what its origin knows, and two that know the same but lack their tier."""
+    from kyujin.operators.resolve import firm_positions
+
+    schema = ("posting_id string, company_key string, location string, title string, title_core string, tier string, "
+              "salary_min int, salary_max int, embeds boolean")
+    adverts = spark.createDataFrame([("a", "x", "tokyo", "dev", None, "mid", 600, 700, False), ("b", "x", None, None, "dev", None, None, None, True),
+                                     ("c", "x", "tokyo", "ops", None, None, 600, 700, False), ("d", "x", "tokyo", "ops", None, None, 600, 700, False),
+                                     ("e", "x", "tokyo", "dev", None, None, 600, 700, False)], schema)
+    links = spark.createDataFrame([("a", "b", "x"), ("a", "e", "x")], "origin_id string, repost_id string, origin_company string")
+    want = {"a": ("a", 3), "b": ("a", 3), "c": ("c", 2), "d": ("c", 2), "e": ("a", 3)}
+    assert {r.posting_id: (r.position_id, r.size) for r in firm_positions(adverts, links).collect()} == want
+    joined = {r.posting_id: (r.position_id, r.size) for r in firm_positions(adverts.drop("embeds"), links.limit(2)).collect()}
+    assert joined == want
