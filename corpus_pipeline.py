@@ -43,7 +43,8 @@ def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document at least once, those of scarce sources up to four times to reach the target weights."""
-    tokens = token_count(F.col("text"), ship_tokenizer(spark, WORD_TOKENIZER))
+    # Workers still hold memory from the stages before, so this one keeps fewer counts at hand.
+    tokens = token_count(F.col("text"), ship_tokenizer(spark, WORD_TOKENIZER), kept_chunks=200_000)
     return mix_sources(docs, tokens, mix_levels(), MIX_WEIGHTS, share=None).select("row.*")
 
 

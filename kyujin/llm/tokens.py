@@ -112,8 +112,8 @@ def chunk_ids(definition: str) -> ChunkIds:
 
 
 @lru_cache(maxsize=2)
-def chunk_counts(definition: str) -> ChunkCounts:
-    return ChunkCounts(definition)
+def chunk_counts(definition: str, limit: int = 700_000) -> ChunkCounts:
+    return ChunkCounts(definition, limit)
 
 
 def ship_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:
@@ -122,12 +122,12 @@ def ship_tokenizer(spark: SparkSession, name: str, folder: str | None = None) ->
         return spark.sparkContext.broadcast(f.read())
 
 
-def token_count(text: Column, definition: Broadcast) -> Column:
-    """Number of ids of each whole text (null: 0)."""
+def token_count(text: Column, definition: Broadcast, kept_chunks: int = 700_000) -> Column:
+    """Number of ids of each whole text (null: 0). A worker keeps the counts of up to twice ``kept_chunks`` chunks in memory."""
 
     @F.arrow_udf("bigint")
     def count(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts = chunk_counts(definition.value)
+        counts = chunk_counts(definition.value, kept_chunks)
         for texts in parts:
             yield pa.array(map(counts.count, texts.to_pylist()), pa.int64())
 
