@@ -136,6 +136,11 @@ def test_candidate_pairs_salted_equal_brute_force(spark):
     assert got == want
 
 
+def test_rows_of_a_huge_block_are_copied_a_bounded_number_of_times(spark):
+    sizes = spark.createDataFrame([(1,), (2001,), (10**6,), (10**9,)], "n bigint")
+    assert [r[0] for r in sizes.select(resolve.bucket_count(F.col("n"), 2000)).collect()] == [1, 2, resolve.MOST_BUCKETS, resolve.MOST_BUCKETS]
+
+
 def bigram_set(s):
     s = s.lower().replace(" ", "")
     return {s[i:i + 2] for i in range(len(s) - 1)}
