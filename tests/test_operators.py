@@ -141,6 +141,13 @@ def test_rows_of_a_huge_block_are_copied_a_bounded_number_of_times(spark):
     assert [r[0] for r in sizes.select(resolve.bucket_count(F.col("n"), 2000)).collect()] == [1, 2, resolve.MOST_BUCKETS, resolve.MOST_BUCKETS]
 
 
+def test_adverts_are_joined_to_their_roles_only_once(spark):
+    pred = spark.createDataFrame([("a", "a"), ("b", "a")], "posting_id string, position_id string")
+    truth = spark.createDataFrame([("a", "r", "False"), ("b", "r", "False")], "posting_id string, role_id string, is_negative_control string")
+    scores = resolve.evaluate_clusters(pred, truth)
+    assert scores.first().tp == 1 and "posting_id" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
 def bigram_set(s):
     s = s.lower().replace(" ", "")
     return {s[i:i + 2] for i in range(len(s) - 1)}
