@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kyujin.operators.resolve import short_id
+
 DRAWS = 2000
 
 
@@ -22,8 +24,10 @@ def company_pairs(adverts: DataFrame, groupings: list[str], truth: str) -> DataF
     A pair belongs to the company of its smaller posting_id. Columns: real, <grouping>, <grouping>_true.
     """
     wanted = {"real": [truth], **{c: [c] for c in groupings}, **{f"{c}_true": [c, truth] for c in groupings}}
-    out = adverts
-    for name, keys in wanted.items():
+    # Rows that lie together by one column needn't move to be counted by that and another.
+    in_turn = ["real", *[f"{c}_true" for c in groupings], *groupings]
+    out = adverts.select("posting_id", "company_key", *[short_id(c).alias(c) for c in [*groupings, truth]])
+    for name, keys in ((name, wanted[name]) for name in in_turn):
         later = Window.partitionBy(*keys).orderBy(F.desc("posting_id"))
         out = out.withColumn(f"n_{name}", F.row_number().over(later) - 1)  # pairs with a larger id
     return out.groupBy("company_key").agg(*[F.sum(f"n_{name}").alias(name) for name in wanted])

@@ -89,6 +89,12 @@ def test_pairs_are_counted_at_the_company_of_the_smaller_id(spark):
     assert {r.company_key: Counter(real=r.real, guess=r.guess, guess_true=r.guess_true) for r in got.collect()} == want
 
 
+def test_pairs_by_a_column_and_by_it_and_another_are_counted_in_one_move(spark):
+    df = spark.createDataFrame([("a", "co", "x", "y", "r")], "posting_id string, company_key string, one string, other string, role string")
+    plan = certainty.company_pairs(df, ["one", "other"], "role")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 4  # by role, by each grouping, and by company
+
+
 def test_intervals_hold_what_repeated_samples_give(spark):
     random_ = np.random.default_rng(0)
     n = random_.integers(1, 20, 400)
