@@ -75,10 +75,9 @@ def posting_velocity(adverts: DataFrame) -> DataFrame:
     ``adverts`` has posting_id, position_id, company_key and first_fetch. The advert of a
     position that was fetched first is new, all others are reposts.
     """
-    new = adverts.groupBy("position_id").agg(F.min(F.struct("first_fetch", "posting_id")).alias("first")).select(
-        F.col("first.posting_id").alias("posting_id"), F.lit(1).alias("is_new"))
+    nth = F.row_number().over(Window.partitionBy("position_id").orderBy("first_fetch", "posting_id"))
     month = F.trunc(utc_date(F.col("first_fetch")), "month")
-    return adverts.join(new, "posting_id", "left").groupBy("company_key", month.alias("month")).agg(
+    return adverts.withColumn("is_new", F.when(nth == 1, 1)).groupBy("company_key", month.alias("month")).agg(
         F.count("*").alias("adverts"), F.count("is_new").alias("new_positions"),
         (F.count("*") - F.count("is_new")).alias("reposts"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kyujin.operators import history
+from kyujin.operators.resolve import short_id
 from kyujin.plans.common import materialize, postings
 from kyujin.plans.landing import canonical_feed_records
 from kyujin.plans.resolution import resolved_adverts
@@ -52,7 +53,8 @@ def company_posting_velocity(spark: SparkSession, root: str) -> DataFrame:
     """New positions against reposts per company and month, to separate hiring from advertising again."""
     adverts, positions = resolved_adverts(spark, root)
     fetched = history.first_fetches(postings(spark, root, ["posting_id", "fetched_at"]))
-    return history.posting_velocity(adverts.select("posting_id", "company_key").join(positions, "posting_id").join(fetched, "posting_id"))
+    placed = positions.select("posting_id", short_id("position_id").alias("position_id"))
+    return history.posting_velocity(adverts.select("posting_id", "company_key").join(placed, "posting_id").join(fetched, "posting_id"))
 
 
 def merge_feeds_into_canonical(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

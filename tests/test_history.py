@@ -57,6 +57,11 @@ def test_the_first_fetched_advert_is_new_and_others_are_reposts(spark):
     assert got == {("co", dt.date(2026, 3, 1), 2, 1, 1), ("co", dt.date(2026, 4, 1), 1, 0, 1), (None, dt.date(2026, 3, 1), 1, 1, 0)}
 
 
+def test_reposts_are_told_without_joining_adverts_to_themselves(spark):
+    df = spark.createDataFrame([("a", "a", "co", day(2))], "posting_id string, position_id string, company_key string, first_fetch timestamp")
+    assert "Join" not in history.posting_velocity(df)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merge_takes_whole_rows_by_time(spark):
     schema = "posting_id string, observed_at timestamp, tier string, salary_min int"
     adverts = spark.createDataFrame([("a", day(1), "mid", None), ("b", day(1), "mid", 1), ("c", day(3), None, 2)], schema)
