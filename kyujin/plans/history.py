@@ -46,7 +46,8 @@ def site_freshness(spark: SparkSession, root: str) -> DataFrame:
 def position_salary_spread(spark: SparkSession, root: str) -> DataFrame:
     """How far the annual salary of a position differs between its sites, and which sites understate it."""
     adverts, positions = resolved_adverts(spark, root)
-    return history.salary_spread(adverts.select("posting_id", "source_platform", "salary_min").join(positions, "posting_id"))
+    several = positions.filter("size > 1").select("posting_id", "position_id")  # a single advert has nothing to differ from
+    return history.salary_spread(adverts.select("posting_id", "source_platform", "salary_min").join(several, "posting_id"))
 
 
 def company_posting_velocity(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from kyujin.operators import history, loads
+from kyujin.operators import history, loads, resolve
 from kyujin.plans import history as plans
+from kyujin.plans import resolution
 from kyujin.plans.loads import refresh_canonical, rejects_of_state
 from kyujin.session import work_path
 from kyujin.sources.batches import read_batches
@@ -62,6 +64,15 @@ def test_reposts_are_told_without_joining_adverts_to_themselves(spark):
     assert "Join" not in history.posting_velocity(df)._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job, module, operator", [
+    (plans.position_salary_spread, history, "salary_spread"), (resolution.find_reworded_items, resolution, "find_reworded"),
+    (resolution.compare_sources, resolve, "compare_sources")])
+def test_adverts_without_another_of_their_position_are_not_moved_to_be_compared(spark, small, monkeypatch, job, module, operator):
+    monkeypatch.setattr(module, operator, lambda adverts: adverts)
+    sizes = job(spark, small).groupBy("position_id").count()
+    assert sizes.agg(F.min("count")).first()[0] == 2
+
+
 def test_merge_takes_whole_rows_by_time(spark):
     schema = "posting_id string, observed_at timestamp, tier string, salary_min int"
     adverts = spark.createDataFrame([("a", day(1), "mid", None), ("b", day(1), "mid", 1), ("c", day(3), None, 2)], schema)
